@@ -10,6 +10,7 @@ rows only, whose partitions are one x value's colour keys.
 
 from __future__ import annotations
 
+import math
 from typing import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -288,16 +289,52 @@ def _index(v: Column, step: Column) -> Column:
     return F.when(F.abs(q - r) < F.lit(1e-9), r).otherwise(F.floor(q)).cast("bigint")
 
 
+def nice_step(span: float, max_bins: int) -> tuple[float, int]:
+    """(mult, exp) of the smallest step mult x 10^exp, mult in 1, 2, 5, with
+    span / step <= max_bins."""
+    k0 = math.floor(math.log10(span / max_bins))
+    for k in range(k0 - 1, k0 + 3):
+        for mult in (1, 2, 5):
+            if span <= max_bins * _step_value(mult, k) * (1 + 1e-9):
+                return float(mult), k
+    return 10.0, k0 + 2
+
+
+def _step_value(mult: float, exp: int) -> float:
+    return mult * 10.0 ** exp if exp >= 0 else mult / 10.0 ** (-exp)
+
+
+def bin_columns(v: Column, lo: float | None, hi: float | None,
+                max_bins: int) -> tuple[Column, Column]:
+    """bin_start and bin_end of value v for data spanning lo..hi: bins are
+    [m x step, (m + 1) x step); the maximum falls in the last bin, closed at
+    its end when it is a multiple of the step; lo == hi gives [lo, lo]."""
+    if lo is None or hi is None or hi == lo:
+        return v, v
+    mult, exp = nice_step(hi - lo, max_bins)
+    width = F.lit(_step_value(mult, exp))
+    m = _index(v, width)
+    q = hi / _step_value(mult, exp)
+    if abs(q - round(q)) < 1e-9:
+        m = F.when(m == F.lit(int(round(q))), m - 1).otherwise(m)
+    return (_scaled(m, F.lit(mult), F.lit(exp)),
+            _scaled(m + 1, F.lit(mult), F.lit(exp)))
+
+
+def value_range(df: DataFrame, v: Column) -> tuple[float | None, float | None]:
+    """min and max of a column: a one-row profile read on the driver."""
+    row = df.agg(F.min(v).alias("lo"), F.max(v).alias("hi")).first()
+    return row["lo"], row["hi"]
+
+
 def histogram(df: DataFrame, field: str, max_bins: int | None = 10,
               step: float | None = None, count: str = "count") -> DataFrame:
     """Counts per bin, nulls excluded, empty bins absent.
 
     With ``step`` the bins are [m x step, (m + 1) x step). Otherwise the step
-    is the smallest 1, 2 or 5 x 10^k with (max - min) / step <= max_bins;
-    bins start at the one holding the minimum and the maximum falls in the
-    last bin, closed at its end when the maximum is a multiple of the step.
-    A constant field gives one bin [v, v]. min and max come from one
-    aggregate read as scalar subqueries, so no rows leave the executors."""
+    is the smallest 1, 2 or 5 x 10^k with (max - min) / step <= max_bins
+    (see :func:`bin_columns`). Only the one-row min/max profile reaches the
+    driver; counting is a grouped aggregate on the executors."""
     v = qcol(field).cast("double")
     rows = df.where(qcol(field).isNotNull()).select(v.alias("__v"))
     if step is not None:
@@ -307,32 +344,10 @@ def histogram(df: DataFrame, field: str, max_bins: int | None = 10,
             (F.col("__m") * F.lit(float(step))).alias("bin_start"),
             ((F.col("__m") + 1) * F.lit(float(step))).alias("bin_end"),
             F.col(count))
-    stats = rows.agg(F.min("__v").alias("lo"), F.max("__v").alias("hi"))
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
-    span = hi - lo
-    n = F.lit(float(max_bins or 10))
-    k0 = F.floor(F.log10(span / n)).cast("int")
-    candidates = F.array(*[
-        F.struct(_scaled(F.lit(1.0), F.lit(float(mult)), k0 + dk).alias("step"),
-                 F.lit(float(mult)).alias("mult"), (k0 + dk).alias("exp"))
-        for dk in (-1, 0, 1, 2) for mult in (1, 2, 5)])
-    fits = F.filter(candidates, lambda s: span <= n * s["step"] * F.lit(1 + 1e-9))
-    chosen = F.array_min(fits)
-    mult, exp, width = chosen["mult"], chosen["exp"], chosen["step"]
-    m = _index(F.col("__v"), width)
-    hi_m = _index(hi, width)
-    hi_on_edge = F.abs(hi / width - F.round(hi / width)) < F.lit(1e-9)
-    bin_m = F.when(hi_on_edge & (m == hi_m) & (span > 0), m - 1).otherwise(m)
-    binned = (rows.where(span > 0).groupBy(bin_m.alias("__m"))
-              .agg(F.count(F.lit(1)).alias(count)))
-    ranged = binned.select(_scaled(F.col("__m"), mult, exp).alias("bin_start"),
-                           _scaled(F.col("__m") + 1, mult, exp).alias("bin_end"),
-                           F.col(count))
-    constant = (rows.where(span == 0).groupBy(F.col("__v").alias("bin_start"))
-                .agg(F.count(F.lit(1)).alias(count))
-                .select("bin_start", F.col("bin_start").alias("bin_end"), count))
-    return ranged.unionByName(constant)
+    lo, hi = value_range(rows, F.col("__v"))
+    start, end = bin_columns(F.col("__v"), lo, hi, max_bins or 10)
+    return rows.groupBy(start.alias("bin_start"), end.alias("bin_end")) \
+        .agg(F.count(F.lit(1)).alias(count))
 
 
 def number_text(c: Column) -> Column:
@@ -354,23 +369,8 @@ def facet_bins(df: DataFrame, field: str, max_bins: int = 5) -> DataFrame:
     bin_end columns; rows with a null field are dropped."""
     v = qcol(field).cast("double")
     rows = df.where(qcol(field).isNotNull())
-    stats = rows.agg(F.min(v).alias("lo"), F.max(v).alias("hi"))
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
-    span = hi - lo
-    n = F.lit(float(max_bins))
-    k0 = F.floor(F.log10(span / n)).cast("int")
-    candidates = F.array(*[
-        F.struct(_scaled(F.lit(1.0), F.lit(float(mult)), k0 + dk).alias("step"),
-                 F.lit(float(mult)).alias("mult"), (k0 + dk).alias("exp"))
-        for dk in (-1, 0, 1, 2) for mult in (1, 2, 5)])
-    chosen = F.array_min(F.filter(candidates, lambda s: span <= n * s["step"] * F.lit(1 + 1e-9)))
-    mult, exp, width = chosen["mult"], chosen["exp"], chosen["step"]
-    m = _index(v, width)
-    hi_on_edge = F.abs(hi / width - F.round(hi / width)) < F.lit(1e-9)
-    bin_m = F.when(hi_on_edge & (m == _index(hi, width)), m - 1).otherwise(m)
-    start = F.when(span == 0, v).otherwise(_scaled(bin_m, mult, exp))
-    end = F.when(span == 0, v).otherwise(_scaled(bin_m + 1, mult, exp))
+    lo, hi = value_range(rows, v)
+    start, end = bin_columns(v, lo, hi, max_bins)
     return rows.withColumn("bin_start", start).withColumn("bin_end", end)
 
 

@@ -27,9 +27,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return float(f"{v:.9g}")
     if isinstance(v, Decimal):
-        return round(float(v), 6)
+        return float(f"{float(v):.9g}")
     if isinstance(v, datetime):
         if v.tzinfo is not None:
             v = v.astimezone(timezone.utc).replace(tzinfo=None)
