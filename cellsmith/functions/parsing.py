@@ -141,7 +141,7 @@ def _layout_date(c: Column, regex: str, groups: tuple[int, int, int]) -> Column:
     pattern = f"(?i)^{regex}$"
     y, m, d = (F.regexp_extract(c, pattern, g) for g in groups)
     normalized = F.concat_ws("-", y, _month_number(m).cast("string"), F.trim(d))
-    return F.when(c.rlike(pattern), F.try_to_date(normalized, F.lit("yyyy-M-d")))
+    return F.when(c.rlike(pattern), F.try_to_date(normalized, "yyyy-M-d"))
 
 
 def layout_date(c: Column) -> Column:
