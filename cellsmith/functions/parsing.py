@@ -140,13 +140,21 @@ def _layout_date(c: Column, regex: str, groups: tuple[int, int, int]) -> Column:
     match or names a day that does not exist."""
     pattern = f"(?i)^{regex}$"
     y, m, d = (F.regexp_extract(c, pattern, g) for g in groups)
-    normalized = F.concat_ws("-", y, _month_number(m).cast("string"), F.trim(d))
+    named = _MONTH in regex or _MON in regex
+    month = _month_number(m) if named else m.cast("int")
+    normalized = F.concat_ws("-", y, month.cast("string"), F.trim(d))
     return F.when(c.rlike(pattern), F.try_to_date(normalized, "yyyy-M-d"))
 
 
+# Every layout begins with four digits and a separator, a one- or two-digit
+# number and a separator, or a month name; other text skips the layouts.
+_DATE_START = r"(?i)^(\d{4}[-/]|\s?\d{1,2}[/ ]|[a-z]{3,9}\s)"
+
+
 def layout_date(c: Column) -> Column:
     """The calendar date of a text in the first matching layout, else null."""
-    return F.coalesce(*[_layout_date(c, regex, groups) for _, regex, groups in DATE_LAYOUTS])
+    layouts = F.coalesce(*[_layout_date(c, regex, groups) for _, regex, groups in DATE_LAYOUTS])
+    return F.when(c.rlike(_DATE_START), layouts)
 
 
 def is_date_text(c: Column) -> Column:
@@ -154,6 +162,40 @@ def is_date_text(c: Column) -> Column:
     return layout_date(c).isNotNull()
 
 
+def _raw(pattern: str) -> str:
+    if "'" in pattern:
+        raise ValueError("pattern must not contain a quote")
+    return f"r'{pattern}'"
+
+
+def layout_date_sql(column_sql: str) -> str:
+    """SQL text of :func:`layout_date` for a column reference. Building one
+    SQL expression per column keeps plan construction cheap when many text
+    columns are profiled at once."""
+    branches = []
+    for _, regex, (gy, gm, gd) in DATE_LAYOUTS:
+        pat = _raw(f"(?i)^{regex}$")
+
+        def ext(g: int, pat: str = pat) -> str:
+            return f"regexp_extract({column_sql}, {pat}, {g})"
+
+        if _MONTH in regex or _MON in regex:
+            names = MONTH_NAMES if _MONTH in regex else MONTH_ABBREVIATIONS
+            listed = ", ".join(f"'{n}'" for n in names)
+            month = f"array_position(array({listed}), lower({ext(gm)}))"
+        else:
+            month = f"CAST({ext(gm)} AS INT)"
+        day = f"concat_ws('-', {ext(gy)}, CAST({month} AS STRING), trim({ext(gd)}))"
+        branches.append(f"CASE WHEN {column_sql} RLIKE {pat} THEN try_to_date({day}, 'yyyy-M-d') END")
+    return (f"CASE WHEN {column_sql} RLIKE {_raw(_DATE_START)} "
+            f"THEN coalesce({', '.join(branches)}) END")
+
+
+def number_text_sql(column_sql: str) -> str:
+    """SQL text of :func:`is_number_text` for a column reference."""
+    return f"({column_sql} RLIKE {_raw(NUMBER_TEXT_RE)})"
+
+
 # Value beginnings that mark a text column as holding dates for filtering:
 # 2026-03-15..., 3/15/2026..., 15-03-2026..., 'March 15, 2026' or 'Mar 15 2026'.
 DATE_PREFIX_PATTERNS = (

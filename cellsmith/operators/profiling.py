@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellsmith.functions.parsing import is_date_text, is_number_text, looks_like_date
+from cellsmith.functions.parsing import layout_date_sql, looks_like_date, number_text_sql
 from cellsmith.operators.conditions import qcol
 
 NUMBER, DATE, STRING = "NUMBER", "DATE", "STRING"
@@ -30,14 +30,14 @@ def _type_expr(df: DataFrame, name: str, check_dates: bool = True) -> Column:
         return F.when(F.count(c) > 0, F.lit(DATE)).otherwise(F.lit(STRING))
     if not isinstance(dtype, T.StringType):
         return F.lit(STRING)
-    is_value = c.isNotNull() & (c != "")
-    n_values = F.count_if(is_value)
-    all_numbers = F.bool_and(F.when(is_value, is_number_text(c)))
-    out = F.when(n_values == 0, F.lit(STRING)).when(all_numbers, F.lit(NUMBER))
-    if check_dates:
-        all_dates = F.bool_and(F.when(is_value, is_date_text(c)))
-        out = out.when(all_dates, F.lit(DATE))
-    return out.otherwise(F.lit(STRING))
+    ref = "`" + name.replace("`", "``") + "`"
+    is_value = f"({ref} IS NOT NULL AND {ref} <> '')"
+    dates = (f"WHEN bool_and(CASE WHEN {is_value} THEN ({layout_date_sql(ref)}) IS NOT NULL END) "
+             f"THEN '{DATE}' " if check_dates else "")
+    return F.expr(
+        f"CASE WHEN count_if({is_value}) = 0 THEN '{STRING}' "
+        f"WHEN bool_and(CASE WHEN {is_value} THEN {number_text_sql(ref)} END) THEN '{NUMBER}' "
+        f"{dates}ELSE '{STRING}' END")
 
 
 def content_types(df: DataFrame, columns: Iterable[str] | None = None,

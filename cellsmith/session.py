@@ -71,3 +71,10 @@ def stable(df: DataFrame, purpose: str) -> DataFrame:
         return df.persist(StorageLevel.MEMORY_AND_DISK)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def output_location(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's output table: under the shared checkpoint
+    folder when the cluster names one, else under the session's warehouse."""
+    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
