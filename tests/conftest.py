@@ -21,10 +21,8 @@ def spark():
     from cellsmith.session import build_session
 
     scratch = tempfile.mkdtemp(prefix="cellsmith-tests-")
-    session = build_session("local[*]", 8, "cellsmith-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    session = build_session("local[*]", 8, "cellsmith-tests",
+                            {"spark.checkpoint.dir": os.path.join(scratch, "checkpoints")})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
