@@ -18,7 +18,9 @@ SUPPORTED_EXTENSIONS = ("csv", "tsv", "gz", "json", "parquet", "xlsx")
 
 # Options that make quoted text survive a write and a read unchanged: doubled
 # quotes inside quoted fields, no trimming, null as an empty unquoted field and
-# '' as a quoted empty field, records spanning lines.
+# '' as a quoted empty field, records spanning lines. On read, the null marker
+# is a NUL character, which text cells never hold: the parser already returns
+# null for an empty unquoted field, and a quoted "" then stays ''.
 _TEXT_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -26,7 +28,7 @@ _TEXT_READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\u0000",
     "emptyValue": "",
     "mode": "PERMISSIVE",
 }
@@ -96,10 +98,13 @@ def scan_file(spark: SparkSession, path: str, limit: int | None = None,
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str,
-                   schema: StructType | str | None = None) -> DataFrame:
+                   schema: StructType | str | None = None, recursive: bool = False) -> DataFrame:
     """Read delimited text with a header. Without a schema every column is
-    text; with one, values are parsed to its types."""
+    text; with one, values are parsed to its types. ``recursive`` reads files
+    in nested folders (without deriving columns from folder names)."""
     reader = spark.read.options(**_TEXT_READ_OPTIONS).option("sep", sep)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -115,7 +120,8 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",",
 
 
 def read_json(spark: SparkSession, path: str,
-              schema: StructType | str | None = None, layout: str = "lines") -> DataFrame:
+              schema: StructType | str | None = None, layout: str = "lines",
+              timestamp_format: str | None = None) -> DataFrame:
     """Read JSON files in one of two layouts: ``lines`` (one object per line,
     split freely across tasks) or ``array`` (each file holds one top-level
     array of objects and is parsed whole by one task)."""
@@ -125,4 +131,6 @@ def read_json(spark: SparkSession, path: str,
         "multiLine", "true" if layout == "array" else "false")
     if schema is not None:
         reader = reader.schema(schema)
+    if timestamp_format:
+        reader = reader.option("timestampFormat", timestamp_format)
     return reader.json(path)

@@ -152,7 +152,7 @@ def read_workbooks(spark: SparkSession, path: str, sheet: str | None = None,
     """Rows of a named (or the first) sheet of every workbook under ``path``.
 
     The first sheet row is the header. Output columns are file_path,
-    sheet, row_num (1-based data row) and the schema's columns, matched by
+    sheet, sheet_row (1-based data row) and the schema's columns, matched by
     header name; a cell that does not convert to its column's type becomes
     null. Without a schema every column is text and the columns are the
     headers of the first readable workbook found."""
@@ -164,7 +164,7 @@ def read_workbooks(spark: SparkSession, path: str, sheet: str | None = None,
     text_fields = [T.StructField(f.name, T.StringType()) for f in schema.fields]
     raw_schema = T.StructType([T.StructField("file_path", T.StringType()),
                                T.StructField("sheet", T.StringType()),
-                               T.StructField("row_num", T.LongType()), *text_fields])
+                               T.StructField("sheet_row", T.LongType()), *text_fields])
     wanted = [f.name for f in schema.fields]
     base = relative_to
 
@@ -187,16 +187,16 @@ def read_workbooks(spark: SparkSession, path: str, sheet: str | None = None,
                               for w in wanted]
                     out.append([name, chosen, n, *values])
                     if len(out) >= 10_000:
-                        yield pd.DataFrame(out, columns=["file_path", "sheet", "row_num", *wanted])
+                        yield pd.DataFrame(out, columns=["file_path", "sheet", "sheet_row", *wanted])
                         out = []
                 if out:
-                    yield pd.DataFrame(out, columns=["file_path", "sheet", "row_num", *wanted])
+                    yield pd.DataFrame(out, columns=["file_path", "sheet", "sheet_row", *wanted])
 
     raw = _binary_files(spark, path).mapInPandas(parse, raw_schema)
     typed = [F.col("`" + f.name + "`").try_cast(f.dataType).alias(f.name)
              if not isinstance(f.dataType, T.StringType) else F.col("`" + f.name + "`")
              for f in schema.fields]
-    return raw.select("file_path", "sheet", "row_num", *typed)
+    return raw.select("file_path", "sheet", "sheet_row", *typed)
 
 
 def _first_header(spark: SparkSession, path: str, sheet: str | None) -> list[str]:
