@@ -58,12 +58,15 @@ def percent_text(part: Column, whole: Column) -> Column:
     return F.concat(_no_commas(F.format_number(share, 2)), F.lit("%"))
 
 
-def change_text(change: Column, fixed_decimals: int | None = None) -> Column:
-    """|change| x 100 with no decimals when whole, else one (or fixed), '%'."""
+def change_text(change: Column, fixed_decimals: int | None = None,
+                whole: Column | None = None) -> Column:
+    """|change| x 100 with no decimals when whole, else one (or fixed), '%'.
+    ``whole`` may give an exact wholeness test (e.g. from integer counts)."""
     pct = F.abs(change) * 100
     if fixed_decimals is not None:
         return F.concat(_no_commas(F.format_number(pct, fixed_decimals)), F.lit("%"))
-    return F.concat(_no_commas(F.when(is_whole(change * 100), F.format_number(pct, 0))
+    whole = is_whole(change * 100) if whole is None else whole
+    return F.concat(_no_commas(F.when(whole, F.format_number(pct, 0))
                                .otherwise(F.format_number(pct, 1))), F.lit("%"))
 
 

@@ -503,7 +503,8 @@ def kpi_card_report(spark: SparkSession, root: str) -> DataFrame:
         "notebook_id", value.alias("value"), base.alias("base"),
         F.format_number(value.cast("double"), 0).alias("value_text"),
         change.alias("change"),
-        F.when(base == 0, F.lit("N/A")).otherwise(change_text(change)).alias("change_text"),
+        F.when(base == 0, F.lit("N/A")).otherwise(
+            change_text(change, whole=((value - base) * 100) % base == 0)).alias("change_text"),
         card["direction"].alias("direction"),
         F.lit("Runs, last 7 days").alias("label"))
 
