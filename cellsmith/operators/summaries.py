@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellsmith.functions.formatting import percent_text
-from cellsmith.functions.parsing import lenient_double
+from cellsmith.functions.parsing import layout_date, lenient_double
 from cellsmith.operators.conditions import qcol
 
 COUNT_ALL = "Count all"
@@ -30,6 +30,9 @@ LATEST = "Latest date"
 DATE_RANGE = "Date range"
 SUM, MEAN, MEDIAN, MODE = "Sum", "Mean", "Median", "Mode"
 MIN, MAX, RANGE = "Min", "Max", "Range"
+# Every known calculation; any other type (or none) summarises to null.
+CALCULATIONS = (COUNT_ALL, COUNT_VALUES, COUNT_EMPTY, COUNT_UNIQUE, PERCENT_EMPTY, PERCENT_NOT_EMPTY,
+                EARLIEST, LATEST, DATE_RANGE, SUM, MEAN, MEDIAN, MODE, MIN, MAX, RANGE)
 
 
 def numeric(df: DataFrame, column: str) -> Column:
@@ -44,7 +47,19 @@ def numeric(df: DataFrame, column: str) -> Column:
 
 
 def _day_text(c: Column) -> Column:
-    return F.date_format(F.to_date(c), "yyyy-MM-dd")
+    return F.date_format(c, "yyyy-MM-dd")
+
+
+def day_of(df: DataFrame, column: str) -> Column:
+    """A column's calendar date: times by their date, text read in the known
+    date layouts, anything else null."""
+    c = qcol(column)
+    dtype = df.schema[column].dataType
+    if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        return F.to_date(c)
+    if isinstance(dtype, T.StringType):
+        return layout_date(c)
+    return F.lit(None).cast("date")
 
 
 def calculation(df: DataFrame, column: str, name: str) -> Column:
@@ -62,12 +77,13 @@ def calculation(df: DataFrame, column: str, name: str) -> Column:
         return percent_text(F.count_if(c.isNull()), F.count(F.lit(1)))
     if name == PERCENT_NOT_EMPTY:
         return percent_text(F.count(c), F.count(F.lit(1)))
-    if name == EARLIEST:
-        return _day_text(F.min(c))
-    if name == LATEST:
-        return _day_text(F.max(c))
-    if name == DATE_RANGE:
-        return F.concat(_day_text(F.min(c)), F.lit(" - "), _day_text(F.max(c)))
+    if name in (EARLIEST, LATEST, DATE_RANGE):
+        day = day_of(df, column)
+        if name == EARLIEST:
+            return _day_text(F.min(day))
+        if name == LATEST:
+            return _day_text(F.max(day))
+        return F.concat(_day_text(F.min(day)), F.lit(" - "), _day_text(F.max(day)))
     v = numeric(df, column)
     if name == SUM:
         return F.round(F.coalesce(F.sum(v), F.lit(0.0)), 2)
@@ -92,8 +108,8 @@ def summarize(df: DataFrame, calculations: Iterable[tuple[str, str]],
     value) for every (column, calculation) pair, from one aggregation."""
     pairs = [(col, calc) for col, calc in calculations if col in df.columns]
     groups = [qcol(g) for g in group_by]
-    aggs = [calculation(df, col, calc).cast(value_type).alias(f"__c{i}")
-            for i, (col, calc) in enumerate(pairs)]
+    aggs = [(calculation(df, col, calc) if calc in CALCULATIONS else F.lit(None))
+            .cast(value_type).alias(f"__c{i}") for i, (col, calc) in enumerate(pairs)]
     wide = df.groupBy(*groups).agg(*aggs) if groups else df.agg(*aggs)
     stacked = F.stack(F.lit(len(pairs)), *[v for i, (col, calc) in enumerate(pairs)
                                            for v in (F.lit(col), F.lit(calc), F.col(f"__c{i}"))])
