@@ -433,9 +433,10 @@ SUMMARY_MEDIAN_SQL = "SELECT cell_type, round(median(duration_ms), 2) AS median
 
 
 def summary_mode(spark: SparkSession, root: str) -> DataFrame:
-    """Most frequent duration per cell type, lowest on ties."""
-    return runs(spark, root).groupBy("cell_type").agg(
-        F.round(F.mode("duration_ms", deterministic=True).cast("double"), 2).alias("mode"))
+    """Most frequent duration per cell type, lowest on ties. Values are
+    counted per (type, duration) first, so no type's values meet in one task."""
+    modes = summaries.mode_of(runs(spark, root), ["cell_type"], "duration_ms")
+    return modes.select("cell_type", F.round(F.col("mode").cast("double"), 2).alias("mode"))
 
 
 SUMMARY_MODE_SQL = """
