@@ -43,7 +43,9 @@ def logical_type(data_type: Column) -> Column:
 def catalog_tree(columns: DataFrame) -> DataFrame:
     """Database, schema, table (or view) and column nodes with path, parent
     path, 0-based level, name and, for columns, data and logical types."""
-    rows = columns.dropDuplicates()
+    # Re-crawled copies collapse in the distinct on (connector, path) below,
+    # whose partial aggregation also merges the many column rows of a table.
+    rows = columns
     has_db = F.col("database_name").isNotNull()
     path = F.when(has_db, F.array("database_name", "schema_name", "table_name", "column_name")) \
         .otherwise(F.array("schema_name", "table_name", "column_name"))

@@ -592,11 +592,13 @@ def sql_aggregates(spark: SparkSession, root: str) -> DataFrame:
     return run_sql(spark, SQL_AGGREGATES, tables={"cell_runs": runs(spark, root)})
 
 
-# Duration ranks come from per-(notebook, duration) counts and a running sum
-# over them, so a busy notebook's rows are never sorted in one task; only its
-# distinct durations are.
+# Log copies are exact, so de-duplicating the five columns used equals
+# collapsing whole rows, without shuffling the large text columns. Duration
+# ranks come from per-(notebook, duration) counts and a running sum over them,
+# so a busy notebook's rows are never sorted in one task; only its distinct
+# durations are.
 SQL_WINDOWS = """
-WITH r AS (SELECT DISTINCT * FROM cell_runs),
+WITH r AS (SELECT DISTINCT run_id, cell_id, notebook_id, started_at, duration_ms FROM cell_runs),
 counts AS (SELECT notebook_id, duration_ms, count(*) AS n FROM r GROUP BY notebook_id, duration_ms),
 ranks AS (
   SELECT notebook_id, duration_ms,
