@@ -631,12 +631,35 @@ SELECT run_id, cell_id, notebook_id, started_at,
 FROM r
 """
 
+# Multiset operations between A (scheduled runs) and B (edit-mode runs) of
+# each cell follow from its multiplicities a and b, computed in one pass:
+# union 1 if a + b > 0, intersect 1 if both > 0, except 1 if a > 0 = b,
+# union all a + b, intersect all min(a, b), except all a - b (when positive).
+# The same answers come from UNION / INTERSECT / EXCEPT [ALL] (see
+# SQL_SET_OPS_WITH_OPERATORS), which re-scan the log once per operator.
 SQL_SET_OPS = """
+WITH c AS (
+  SELECT cell_id, count_if(run_context = 'scheduled_runs') AS a, count_if(run_context = 'edit_mode') AS b
+  FROM cell_runs WHERE run_context IN ('scheduled_runs', 'edit_mode') GROUP BY cell_id
+)
+SELECT op, cell_id, copies FROM (
+  SELECT cell_id, stack(6,
+    'union', CAST(IF(a + b > 0, 1, 0) AS BIGINT),
+    'intersect', CAST(IF(a > 0 AND b > 0, 1, 0) AS BIGINT),
+    'except', CAST(IF(a > 0 AND b = 0, 1, 0) AS BIGINT),
+    'union_all', a + b,
+    'intersect_all', least(a, b),
+    'except_all', greatest(a - b, 0)) AS (op, copies)
+  FROM c
+) WHERE copies > 0
+"""
+
+SQL_SET_OPS_WITH_OPERATORS = """
 WITH a AS (SELECT cell_id FROM cell_runs WHERE run_context = 'scheduled_runs'),
      b AS (SELECT cell_id FROM cell_runs WHERE run_context = 'edit_mode')
-SELECT 'union' AS op, cell_id, 1L AS copies FROM (SELECT cell_id FROM a UNION SELECT cell_id FROM b)
-UNION ALL SELECT 'intersect', cell_id, 1L FROM (SELECT cell_id FROM a INTERSECT SELECT cell_id FROM b)
-UNION ALL SELECT 'except', cell_id, 1L FROM (SELECT cell_id FROM a EXCEPT SELECT cell_id FROM b)
+SELECT 'union' AS op, cell_id, CAST(1 AS BIGINT) AS copies FROM (SELECT cell_id FROM a UNION SELECT cell_id FROM b)
+UNION ALL SELECT 'intersect', cell_id, CAST(1 AS BIGINT) FROM (SELECT cell_id FROM a INTERSECT SELECT cell_id FROM b)
+UNION ALL SELECT 'except', cell_id, CAST(1 AS BIGINT) FROM (SELECT cell_id FROM a EXCEPT SELECT cell_id FROM b)
 UNION ALL SELECT 'union_all', cell_id, count(*) FROM (SELECT cell_id FROM a UNION ALL SELECT cell_id FROM b) GROUP BY cell_id
 UNION ALL SELECT 'intersect_all', cell_id, count(*) FROM (SELECT cell_id FROM a INTERSECT ALL SELECT cell_id FROM b) GROUP BY cell_id
 UNION ALL SELECT 'except_all', cell_id, count(*) FROM (SELECT cell_id FROM a EXCEPT ALL SELECT cell_id FROM b) GROUP BY cell_id
@@ -648,7 +671,7 @@ def sql_set_ops(spark: SparkSession, root: str) -> DataFrame:
     return run_sql(spark, SQL_SET_OPS, tables={"cell_runs": runs(spark, root)})
 
 
-SQL_SET_OPS_SQL = SQL_SET_OPS.replace("1L", "CAST(1 AS BIGINT)")
+SQL_SET_OPS_SQL = SQL_SET_OPS_WITH_OPERATORS
 
 SQL_SUBQUERIES = """
 SELECT r.cell_id, max(r.notebook_id) AS notebook_id, count(*) AS runs,

@@ -178,3 +178,12 @@ def test_point_selection(spark):
     assert ids(selections.select_point(df, order, "id", 1, "keep")) == [5]
     assert ids(selections.select_point(df, order, "id", 3, "keep")) == [3, 5, 9]
     assert ids(selections.select_point(df, order, "id", 3, "remove")) == [3, 5, 9]
+
+
+def test_set_operators_through_sql_entry_point(spark, sf001):
+    from cellsmith.operators.sqlcells import run_sql
+    from cellsmith.plans import run_logs
+    tables = {"cell_runs": run_logs.runs(spark, sf001)}
+    fast = run_sql(spark, run_logs.SQL_SET_OPS, tables=tables)
+    operators = run_sql(spark, run_logs.SQL_SET_OPS_WITH_OPERATORS, tables=tables)
+    assert fast.exceptAll(operators).count() == 0 and operators.exceptAll(fast).count() == 0
