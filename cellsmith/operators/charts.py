@@ -260,16 +260,22 @@ def pivot(df: DataFrame, x: Column, x_name: str, color: str, values: list[str],
 
 
 def color_domain(df: DataFrame, color: str, series_index: int = 0,
-                 palette: tuple[str, ...] = PALETTE) -> DataFrame:
+                 palette: tuple[str, ...] = PALETTE,
+                 overrides: dict[str, str] | None = None) -> DataFrame:
     """Distinct colour keys sorted by code points, with position, palette slot
-    and colour. The window runs on the distinct keys only."""
+    and colour (a user's colour for a key wins over its slot). The window
+    runs on the distinct keys only."""
     keys = df.select(color_key(qcol(color)).alias("color_key")).distinct()
     position = (F.row_number().over(Window.orderBy(
         F.encode(F.col("color_key"), "UTF-8"))) - 1).cast("int")
     colors = F.array(*[F.lit(p) for p in palette])
     out = keys.withColumn("position", position)
     out = out.withColumn("slot", ((F.lit(series_index) + F.col("position")) % len(palette)).cast("int"))
-    return out.withColumn("color", F.element_at(colors, F.col("slot") + 1))
+    color_col = F.element_at(colors, F.col("slot") + 1)
+    if overrides:
+        chosen = F.create_map(*[F.lit(x) for kv in overrides.items() for x in kv])
+        color_col = F.coalesce(F.try_element_at(chosen, F.col("color_key")), color_col)
+    return out.withColumn("color", color_col)
 
 
 # --- histograms ---------------------------------------------------------------------

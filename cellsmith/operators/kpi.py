@@ -67,3 +67,29 @@ def compare_all(df: DataFrame, keys: list[str], main: str, base: str,
 def in_window(ts: Column, start, end) -> Column:
     """start <= ts < end."""
     return (ts >= F.lit(start)) & (ts < F.lit(end))
+
+
+def card(df: DataFrame, value: str, group_by: list[str] | None = None, aggregate: str = "sum",
+         format_type: str = "plain", fixed_decimals: int | None = None,
+         compare_to: str | None = None, compare_type: str = COMPARE_PERCENT,
+         label: str | None = None) -> DataFrame:
+    """Single-value cards per group: the aggregated value formatted, an
+    optional comparison with another measure, and a label. Comparing a
+    measure with itself is an error."""
+    from cellsmith.functions.formatting import format_value
+    from cellsmith.operators.charts import aggregate as chart_aggregate
+    if compare_to is not None and compare_to == value:
+        raise ValueError("A value cannot be compared with itself")
+    groups = [F.col(g) for g in group_by or []]
+    aggs = [chart_aggregate(aggregate, F.col(value)).cast("double").alias("value")]
+    if compare_to is not None:
+        aggs.append(chart_aggregate(aggregate, F.col(compare_to)).cast("double").alias("base"))
+    out = df.groupBy(*groups).agg(*aggs) if groups else df.agg(*aggs)
+    cols = [*groups, F.col("value"),
+            format_value(F.col("value"), format_type, fixed_decimals).alias("value_text")]
+    if compare_to is not None:
+        c = compare(F.col("value"), F.col("base"), compare_type, fixed_decimals)
+        cols += [F.col("base"), c["value"].alias("change"), c["formatted"].alias("change_text"),
+                 c["direction"].alias("direction")]
+    cols.append(F.lit(label).cast("string").alias("label"))
+    return out.select(*cols)

@@ -214,3 +214,19 @@ def test_measure_pick_prefers_numbers_not_ids(spark):
     assert profiling.pick_measure(df) == "code"
     df2 = spark.createDataFrame([(1, "a")], "row_id bigint, name string")
     assert profiling.pick_measure(df2) == "name"
+
+
+def test_kpi_card_and_self_comparison(spark):
+    df = spark.createDataFrame([("a", 10.0, 5.0), ("a", 20.0, 5.0), ("b", 1.0, 0.0)], "g string, v double, w double")
+    cards = {r["g"]: r for r in kpi.card(df, "v", ["g"], "sum", "number", compare_to="w",
+                                         label="Total").collect()}
+    assert cards["a"]["value_text"] == "30" and cards["a"]["change_text"] == "200%"
+    assert cards["b"]["change_text"] == "N/A" and cards["a"]["label"] == "Total"
+    with pytest.raises(ValueError):
+        kpi.card(df, "v", compare_to="v")
+
+
+def test_color_overrides(spark):
+    df = spark.createDataFrame([("a",), ("b",)], "c string")
+    got = {r["color_key"]: r["color"] for r in charts.color_domain(df, "c", overrides={"b": "#000000"}).collect()}
+    assert got == {"a": charts.PALETTE[0], "b": "#000000"}

@@ -235,3 +235,19 @@ def test_stream_counts_duplicates_once_and_late_rows(spark, tmp_path):
     got = {(r["hour"], r["status"]): (r["runs"], r["late_runs"])
            for r in run_monitor.current_counts(spark, table).collect()}
     assert got == {(datetime(2026, 1, 1, 10, 0), "OK"): (2, 1), (datetime(2026, 1, 12, 0, 0), "ERR"): (1, 0)}
+
+
+def test_warehouse_presets(spark, staged):
+    from cellsmith.sources import warehouses as wh
+    assert wh.qualified_name(wh.POSTGRES, "t", "ops") == '"ops"."t"'
+    assert wh.qualified_name(wh.SNOWFLAKE, "t", "s", "db") == '"db"."s"."t"'
+    assert wh.qualified_name(wh.DATABRICKS, "t", "s", "main") == "`main`.`s`.`t`"
+    assert wh.ddl_type(wh.CLICKHOUSE, loads.T.LongType()) == "Int64"
+    strict = loads.align(staged.select("key", "amount", "currency", "at", "flag"),
+                         [loads.TargetColumn("amount", 1, "numeric(6,2)", True)], mode="strict")
+    with pytest.raises(Exception):
+        strict.collect()
+    positional = loads.align(staged.select("key", "flag"), [loads.TargetColumn("a", 1, "text", True),
+                                                            loads.TargetColumn("b", 2, "text", True)],
+                             mode="by_position")
+    assert positional.columns == ["a", "b"] and positional.first()["b"] == " Yes "
