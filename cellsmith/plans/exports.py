@@ -35,8 +35,10 @@ def export_view_workbooks(spark: SparkSession, root: str) -> DataFrame:
     folder = output_location(spark, "workbooks")
     manifest = exports.export_workbooks(view, folder, "notebook_id", ["started_at", "run_id"],
                                         title="Runs {key}")
-    return manifest.select(F.col("group_key").cast("bigint").alias("notebook_id"),
-                           "file_name", "data_rows")
+    # Writing the manifest runs the export exactly once; later reads reuse it.
+    manifest.write.parquet(f"{folder}/_manifest")
+    return spark.read.parquet(f"{folder}/_manifest").select(
+        F.col("group_key").cast("bigint").alias("notebook_id"), "file_name", "data_rows")
 
 
 def snapshot_result(spark: SparkSession, root: str) -> DataFrame:
