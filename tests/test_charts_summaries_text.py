@@ -143,9 +143,13 @@ def python_redact(message):
 
 
 def test_redaction_matches_python_regex(spark, sf001):
+    from cellsmith.plans import shared
     made = spark.createDataFrame([(m,) for m in FAKE_MESSAGES], "m string")
     runs = run_logs.runs(spark, sf001).select(F.col("error_message").alias("m"))
-    for df in (made, runs):
+    texts = shared.redact_secrets_job(spark, sf001).select("id")  # job runs over both tables
+    assert texts.count() > 0
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select(F.col("text").alias("m"))
+    for df in (made, runs, docs):
         for r in df.select("m", redact_secrets(F.col("m")).alias("r")).collect():
             assert r["r"] == python_redact(r["m"]), r["m"]
 
