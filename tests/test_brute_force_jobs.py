@@ -221,3 +221,107 @@ def test_file_tree_matches_python(spark, sf001):
             want[key] = (segs[k - 1], "/".join(segs[:k - 1]) or None, k, "file" if is_file else "directory",
                          str(uuid.uuid5(FILE_NODE_NAMESPACE, path)))
     assert got == want
+
+
+def aligned_rows(spark, root):
+    """Rows of every staged batch after alignment, enum coercion and defaults."""
+    from cellsmith.operators import loads
+    cols = ledger.target(spark, root)
+    prepared = loads.prepare(ledger.staged(spark, root), cols, ledger.CLOCK,
+                             keep=["batch_id", "run_context", "write_mode"])
+    return [r.asDict() for r in prepared.collect()], [c.name for c in cols]
+
+
+def apply_batches(rows, allowed, keep_batch=lambda mode: True):
+    table = []
+    for batch in sorted({r["batch_id"] for r in rows}):
+        part = [r for r in rows if r["batch_id"] == batch]
+        if part[0]["run_context"] not in allowed or not keep_batch(part[0]["write_mode"]):
+            continue
+        if part[0]["write_mode"] == "overwrite":
+            table = []
+        table.extend(part)
+    return table
+
+
+def as_multiset(rows, names):
+    from collections import Counter
+    return Counter(tuple(r[n] for n in names) for r in rows)
+
+
+def test_save_to_table_applies_batches_in_order(spark, sf001):
+    rows, names = aligned_rows(spark, sf001)
+    want = apply_batches(rows, {"edit_mode", "scheduled_runs"})
+    got = [r.asDict() for r in ledger.save_to_table(spark, sf001).collect()]
+    assert as_multiset(got, names) == as_multiset(want, names)
+
+
+def test_save_append_skips_disallowed_contexts(spark, sf001):
+    rows, names = aligned_rows(spark, sf001)
+    want = apply_batches(rows, {"scheduled_runs", "webhook_runs"}, lambda mode: mode == "append")
+    got = [r.asDict() for r in ledger.save_append(spark, sf001).collect()]
+    assert as_multiset(got, names) == as_multiset(want, names)
+
+
+def test_save_overwrite_keeps_only_the_last_overwrite_batch(spark, sf001):
+    rows, names = aligned_rows(spark, sf001)
+    last = max(r["batch_id"] for r in rows if r["write_mode"] == "overwrite")
+    want = [r for r in rows if r["batch_id"] == last]
+    got = [r.asDict() for r in ledger.save_overwrite(spark, sf001).collect()]
+    assert as_multiset(got, names) == as_multiset(want, names)
+
+
+def receipt_text(value):
+    if value is None:
+        return None
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, datetime):
+        text = value.strftime("%Y-%m-%dT%H:%M:%S")
+        return text + (f".{value.microsecond:06d}" if value.microsecond else "") + "+00:00"
+    return str(value)
+
+
+def test_receipts_match_python(spark, sf001):
+    rows, names = aligned_rows(spark, sf001)
+    rows = [r for r in rows if r["run_context"] in ("edit_mode", "scheduled_runs")]
+    got = {(r["batch_id"], r["line"]): r for r in ledger.save_receipt(spark, sf001).collect()}
+    for batch in {r["batch_id"] for r in rows}:
+        part = [r for r in rows if r["batch_id"] == batch]
+
+        def key(r):
+            return tuple((r[n] is not None, r[n] if r[n] is not None else 0) for n in names)
+
+        ordered = sorted(part, key=key)[:19]
+        for i, r in enumerate(ordered, start=1):
+            g = got[(batch, i)]
+            assert g["rows_written"] == len(part)
+            assert [g[n] for n in names] == [receipt_text(r[n]) for n in names]
+        assert (batch, len(ordered) + 1) not in got
+
+
+PLACEHOLDER = re.compile(r"\{\{\s*([A-Za-z0-9_]+)\s*\}\}")
+
+
+def test_templates_match_python(spark, sf001):
+    got = {}
+    for r in run_logs.render_text_template(spark, sf001).collect():
+        got.setdefault(r["run_id"], []).append((r["rendered"], r["system_prompt"], r["user_prompt"]))
+    for r in run_logs.runs(spark, sf001).where("cell_type in ('text', 'prompt')").collect():
+        try:
+            params = json.loads(r["params"]) if r["params"] else {}
+        except json.JSONDecodeError:
+            params = {}
+        params = params if isinstance(params, dict) else {}
+
+        def fill(m):
+            v = params.get(m.group(1))
+            return "" if v is None else v if isinstance(v, str) else json.dumps(v)
+
+        rendered = PLACEHOLDER.sub(fill, r["query_text"])
+        system = user = None
+        if r["cell_type"] == "prompt":
+            m = re.match(r"(?s)^SYSTEM: (.*?)\r?\nUSER: (.*)$", rendered)
+            if m:
+                system, user = m.group(1), m.group(2)
+        assert (rendered, system, user) in got[r["run_id"]]
