@@ -6,7 +6,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 PLAIN, NUMBER, PERCENT = "plain", "number", "percent"
 
@@ -28,11 +27,6 @@ def _no_commas(text: Column) -> Column:
     return F.regexp_replace(text, ",", "")
 
 
-def plain_text(value: Column, dtype: T.DataType | None = None) -> Column:
-    """A value's plain text: integers as digits, others as Spark renders them."""
-    return value.cast("string")
-
-
 def format_value(value: Column, format_type: str = PLAIN, fixed_decimals: int | None = None,
                  numeric: bool = True) -> Column:
     """Format a KPI value as 'plain', 'number' (thousands commas) or

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellsmith.functions.formatting import format_value
-from cellsmith.operators import charts, kpi, summaries
+from cellsmith.operators import charts, kpi, profiling, summaries
 from cellsmith.operators.conditions import qcol
 from cellsmith.operators.views import table_view
 from cellsmith.session import output_location, use_utc
@@ -54,9 +54,16 @@ def _need(df: DataFrame, *fields) -> None:
 
 
 def table_result(df: DataFrame, spec: dict, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The view (all rows, positioned) and its column summaries."""
-    view = table_view(df, spec.get("filters") or [], spec.get("styles"), spec.get("sort"),
-                      tie_break=[k for k in keys if k in df.columns] or df.columns[:1])
+    """The view (all rows, positioned) and its column summaries. Text columns
+    that hold dates take date filters, as in the cell's own view."""
+    filters = spec.get("filters") or []
+    dated = {c.get("column") for c in filters if isinstance(c, dict)
+             and c.get("operator") in ("before", "after")}
+    text_cols = [c for c in dated if c in df.columns and isinstance(df.schema[c].dataType, T.StringType)]
+    date_columns = profiling.date_text_columns(df.select(*text_cols)) if text_cols else []
+    view = table_view(df, filters, spec.get("styles"), spec.get("sort"),
+                      tie_break=[k for k in keys if k in df.columns] or df.columns[:1],
+                      date_columns=date_columns)
     calcs = [(c.get("column"), c.get("calculation_type")) for c in spec.get("calculations") or []
              if isinstance(c, dict) and c.get("column") in df.columns]
     sums = summaries.summarize(view, calcs) if calcs else None

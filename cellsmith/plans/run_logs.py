@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellsmith.functions.formatting import change_text, format_value
 from cellsmith.functions.text import redact_secrets, render_row_template, split_prompt
 from cellsmith.operators import charts, kpi, selections, summaries
-from cellsmith.operators.conditions import apply_filters, chain_predicate, qcol
+from cellsmith.operators.conditions import apply_filters, qcol
 from cellsmith.operators.sqlcells import run_cells, run_sql
 from cellsmith.operators.views import page, sort_keys
 from cellsmith.session import use_utc

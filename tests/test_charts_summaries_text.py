@@ -234,3 +234,11 @@ def test_color_overrides(spark):
     df = spark.createDataFrame([("a",), ("b",)], "c string")
     got = {r["color_key"]: r["color"] for r in charts.color_domain(df, "c", overrides={"b": "#000000"}).collect()}
     assert got == {"a": charts.PALETTE[0], "b": "#000000"}
+
+
+def test_fixed_template_from_columns(spark):
+    from cellsmith.functions.text import render_template
+    df = spark.createDataFrame([("Ana", 3), (None, None)], "name string, n int")
+    out = df.select(render_template("Hi {{ name }}: {{n}} new {{ other }}",
+                                    {"name": F.col("name"), "n": F.col("n")})).collect()
+    assert [r[0] for r in out] == ["Hi Ana: 3 new ", "Hi :  new "]

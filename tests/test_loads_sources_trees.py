@@ -251,3 +251,11 @@ def test_warehouse_presets(spark, staged):
                                                             loads.TargetColumn("b", 2, "text", True)],
                              mode="by_position")
     assert positional.columns == ["a", "b"] and positional.first()["b"] == " Yes "
+
+
+def test_jdbc_column_types_for_new_tables():
+    from cellsmith.sources import warehouses as wh
+    schema = loads.T.StructType([loads.T.StructField("id", loads.T.LongType()),
+                                 loads.T.StructField("tags", loads.T.ArrayType(loads.T.StringType()))])
+    assert wh.create_table_column_types(wh.POSTGRES, schema) == '"id" BIGINT, "tags" JSONB'
+    assert wh.create_table_column_types(wh.SNOWFLAKE, schema) == '"id" NUMBER(19,0), "tags" VARIANT'
