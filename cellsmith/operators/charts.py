@@ -80,23 +80,29 @@ def sum_or_zero(c: Column, dtype: T.DataType | None = None) -> Column:
 
 
 def aggregate_table(df: DataFrame, x: str, field: str) -> DataFrame:
-    """Every statistic a chart series may use, per x value."""
+    """Every statistic a chart series may use, per x value. Quartiles come
+    from the distributed exact quantiles, so a hot x value's measures are
+    never merged in one task."""
+    from cellsmith.operators.summaries import exact_quantiles
+
     c = qcol(field)
-    return df.groupBy(qcol(x)).agg(
+    stats = df.groupBy(qcol(x)).agg(
         F.count(F.lit(1)).alias("count"),
         F.count(c).alias("valid"),
         F.count_if(c.isNull()).alias("missing"),
         F.count_distinct(c).alias("distinct"),
         sum_or_zero(c, df.schema[field].dataType).alias("sum"),
         F.avg(c).alias("mean"),
-        F.median(c).alias("median"),
-        F.percentile(c, 0.25).alias("q1"),
-        F.percentile(c, 0.75).alias("q3"),
         F.min(c).alias("min"),
         F.max(c).alias("max"),
         F.var_samp(c).alias("variance"),
         F.stddev_samp(c).alias("stdev"),
     )
+    quartiles = exact_quantiles(df, [x], field, {"median": 0.5, "q1": 0.25, "q3": 0.75}) \
+        .withColumnRenamed(x, "__x")
+    joined = stats.join(quartiles, stats[x].eqNullSafe(quartiles["__x"]), "left")
+    return joined.select(qcol(x), "count", "valid", "missing", "distinct", "sum", "mean",
+                         "median", "q1", "q3", "min", "max", "variance", "stdev")
 
 
 # --- time buckets -------------------------------------------------------------

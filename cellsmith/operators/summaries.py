@@ -3,15 +3,17 @@
 All requested calculations compile into one aggregation pass and come back
 in long form: one row per column and calculation (a second calculation on the
 same column never overwrites the first). Numeric calculations read text
-leniently. Exact medians use Spark's percentile aggregate, whose buffer holds
-one count per distinct value; ``approx_median`` bounds memory regardless.
+leniently. Table-wide medians use Spark's percentile aggregate, whose buffer
+holds one count per distinct value; per-group exact quantiles
+(``exact_quantiles``) rank counted values across tasks instead, and
+``approx_median`` bounds memory with a sketch.
 """
 
 from __future__ import annotations
 
 from typing import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -140,3 +142,63 @@ def approx_median(df: DataFrame, group_by: list[str], column: str,
     return df.groupBy(*[qcol(g) for g in group_by]).agg(
         F.count(c).alias("n"),
         F.percentile_approx(c, 0.5, accuracy).cast("double").alias("approx_median"))
+
+
+def exact_quantiles(df: DataFrame, group_by: list[str], column: str,
+                    probs: dict[str, float]) -> DataFrame:
+    """Exact quantiles per group with linear interpolation at 0-based position
+    p x (n - 1) over the non-null values, one column per name in ``probs``;
+    groups without values get nulls.
+
+    No group's values meet in one task: values are counted per (group, value),
+    the counts are range-sorted across tasks, and each count learns its rank
+    from per-partition sums (one row per partition and group) offset by a
+    running sum. Only the few counts that hold a wanted rank are aggregated."""
+    from cellsmith.session import stable
+
+    keys = list(group_by)
+    v = qcol(column)
+    counts = (df.where(v.isNotNull())
+              .groupBy(*[qcol(g) for g in keys], v.alias("__v"))
+              .agg(F.count(F.lit(1)).alias("__c")))
+    order = [*[qcol(g).asc_nulls_first() for g in keys], F.col("__v").asc()]
+    tagged = stable(counts.orderBy(*order).withColumn("__p", F.spark_partition_id()), "quantiles")
+    sums = tagged.groupBy("__p", *[qcol(g) for g in keys]).agg(F.sum("__c").alias("__s"))
+    earlier = Window.partitionBy(*[qcol(g) for g in keys]).orderBy("__p") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(
+        F.col("__p").alias("__q"), *[qcol(g).alias(f"__k{i}") for i, g in enumerate(keys)],
+        F.coalesce(F.sum("__s").over(earlier), F.lit(0)).alias("__off"),
+        F.sum("__s").over(Window.partitionBy(*[qcol(g) for g in keys])).alias("__n"))
+    cond = [F.col("__p") == F.col("__q")] + [qcol(g).eqNullSafe(F.col(f"__k{i}")) for i, g in enumerate(keys)]
+    joined = tagged.join(offsets, cond)
+    within = Window.partitionBy("__p", *[qcol(g) for g in keys]).orderBy("__v") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    first = F.col("__off") + F.coalesce(F.sum("__c").over(within), F.lit(0))
+    ranked = joined.withColumn("__lo", first).withColumn("__hi", F.col("__lo") + F.col("__c") - 1)
+    aggs, wanted = [F.first("__n").alias("__n")], []
+    for i, (name, p) in enumerate(probs.items()):
+        pos = F.lit(float(p)) * (F.col("__n") - 1)
+        for side, rank in (("a", F.floor(pos)), ("b", F.ceil(pos))):
+            covers = (F.col("__lo") <= rank) & (rank <= F.col("__hi"))
+            wanted.append(covers)
+            aggs.append(F.max(F.when(covers, F.col("__v"))).alias(f"__{side}{i}"))
+    hits = ranked.where(_any_of(wanted))
+    picked = hits.groupBy(*[qcol(g) for g in keys]).agg(*aggs)
+    cols = []
+    for i, (name, p) in enumerate(probs.items()):
+        pos = F.lit(float(p)) * (F.col("__n") - 1)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        a, b = F.col(f"__a{i}").cast("double"), F.col(f"__b{i}").cast("double")
+        cols.append(F.when(lo == hi, a).otherwise((hi - pos) * a + (pos - lo) * b).alias(name))
+    result = picked.select(*[qcol(g) for g in keys], *cols)
+    groups = df.select(*[qcol(g) for g in keys]).distinct()
+    return groups.join(result, [groups[g].eqNullSafe(result[g]) for g in keys], "left") \
+        .select(*[groups[g] for g in keys], *[result[n] for n in probs])
+
+
+def _any_of(conds: list[Column]) -> Column:
+    out = conds[0]
+    for c in conds[1:]:
+        out = out | c
+    return out

@@ -424,9 +424,10 @@ UNION ALL SELECT cell_type, 'Date range', strftime(min(started_at), '%Y-%m-%d')
 
 
 def summary_median(spark: SparkSession, root: str) -> DataFrame:
-    """Exact interpolated median duration per cell type."""
-    return runs(spark, root).groupBy("cell_type").agg(
-        F.round(F.median("duration_ms"), 2).alias("median"))
+    """Exact interpolated median duration per cell type, ranked across tasks
+    so a busy type's durations never meet in one task."""
+    medians = summaries.exact_quantiles(runs(spark, root), ["cell_type"], "duration_ms", {"median": 0.5})
+    return medians.select("cell_type", F.round("median", 2).alias("median"))
 
 
 SUMMARY_MEDIAN_SQL = "SELECT cell_type, round(median(duration_ms), 2) AS median FROM cell_runs GROUP BY 1"

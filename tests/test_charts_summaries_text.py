@@ -242,3 +242,20 @@ def test_fixed_template_from_columns(spark):
     out = df.select(render_template("Hi {{ name }}: {{n}} new {{ other }}",
                                     {"name": F.col("name"), "n": F.col("n")})).collect()
     assert [r[0] for r in out] == ["Hi Ana: 3 new ", "Hi :  new "]
+
+
+def test_exact_quantiles_with_a_hot_group(spark):
+    # One group holds most rows, spread over many partitions; nulls and a
+    # group without values are included.
+    base = spark.range(0, 20000).select(
+        F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise(F.concat(F.lit("g"), (F.col("id") % 7).cast("string")))
+        .alias("g"), F.when(F.col("id") % 13 == 0, F.lit(None)).otherwise((F.col("id") * 7919) % 1009).alias("v"))
+    empty = spark.createDataFrame([("none", None)], "g string, v bigint")
+    df = base.unionByName(empty).repartition(9)
+    got = {r["g"]: (r["m"], r["q"]) for r in summaries.exact_quantiles(df, ["g"], "v", {"m": 0.5, "q": 0.9}).collect()}
+    want = {r["g"]: (r["m"], r["q"]) for r in df.groupBy("g").agg(
+        F.median("v").alias("m"), F.percentile("v", 0.9).alias("q")).collect()}
+    assert got.keys() == want.keys() and got["none"] == (None, None)
+    for k in want:
+        if want[k][0] is not None:
+            assert got[k] == (pytest.approx(want[k][0]), pytest.approx(want[k][1]))

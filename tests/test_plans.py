@@ -66,3 +66,8 @@ def test_scans_read_only_needed_columns(spark, sf0001):
 def test_python_only_where_needed(spark, sf0001):
     plan = plan_text(metadata.spec_audit(spark, sf0001))
     assert "ArrowEvalPython" in plan
+
+
+def test_group_quantiles_avoid_single_task_percentiles(spark, sf0001):
+    for job in (run_logs.summary_median, run_logs.chart_aggregate_ops):
+        assert "percentile" not in plan_text(job(spark, sf0001)).lower()
