@@ -107,16 +107,45 @@ def calculation(df: DataFrame, column: str, name: str) -> Column:
 def summarize(df: DataFrame, calculations: Iterable[tuple[str, str]],
               group_by: Iterable[str] = (), value_type: str = "string") -> DataFrame:
     """Long-form summaries: (group columns..., column_name, calculation,
-    value) for every (column, calculation) pair, from one aggregation."""
+    value) for every (column, calculation) pair. Most calculations share one
+    aggregation; medians and modes are ranked or counted across tasks."""
+    group_by = list(group_by)
     pairs = [(col, calc) for col, calc in calculations if col in df.columns]
+    spread = [(col, calc) for col, calc in pairs if calc in (MEDIAN, MODE)]
+    simple = [(col, calc) for col, calc in pairs if calc not in (MEDIAN, MODE)]
+    parts = []
+    if simple or not spread:
+        parts.append(_one_pass(df, simple, group_by, value_type))
+    for col, calc in spread:
+        numbers = df.select(*[qcol(g) for g in group_by], numeric(df, col).alias("__num"))
+        if calc == MEDIAN:
+            values = exact_quantiles(numbers, group_by, "__num", {"__value": 0.5})
+        else:
+            values = mode_of(numbers, group_by, "__num").withColumnRenamed("mode", "__value")
+        parts.append(values.select(*[qcol(g) for g in group_by], F.lit(col).alias("column_name"),
+                                   F.lit(calc).alias("calculation"),
+                                   F.round(F.col("__value").cast("double"), 2).cast(value_type).alias("value")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _one_pass(df: DataFrame, pairs: list[tuple[str, str]], group_by: list[str],
+              value_type: str) -> DataFrame:
     groups = [qcol(g) for g in group_by]
     aggs = [(calculation(df, col, calc) if calc in CALCULATIONS else F.lit(None))
             .cast(value_type).alias(f"__c{i}") for i, (col, calc) in enumerate(pairs)]
+    if not aggs:
+        aggs = [F.lit(None).alias("__none")]
     wide = df.groupBy(*groups).agg(*aggs) if groups else df.agg(*aggs)
+    if not pairs:
+        return wide.select(*groups, F.lit(None).cast("string").alias("column_name"),
+                           F.lit(None).cast("string").alias("calculation"),
+                           F.lit(None).cast(value_type).alias("value")).where(F.lit(False))
     stacked = F.stack(F.lit(len(pairs)), *[v for i, (col, calc) in enumerate(pairs)
                                            for v in (F.lit(col), F.lit(calc), F.col(f"__c{i}"))])
-    return wide.select(*[qcol(g) for g in group_by],
-                       stacked.alias("column_name", "calculation", "value"))
+    return wide.select(*groups, stacked.alias("column_name", "calculation", "value"))
 
 
 def mode_of(df: DataFrame, group_by: list[str], column: str) -> DataFrame:
@@ -129,9 +158,12 @@ def mode_of(df: DataFrame, group_by: list[str], column: str) -> DataFrame:
                .groupBy(*[qcol(g) for g in group_by], qcol(column).alias("__v"))
                .agg(F.count(F.lit(1)).alias("__n")))
     best = F.min(F.struct((-F.col("__n")).alias("neg"), F.col("__v").alias("v")))
+    if not group_by:
+        return counted.agg(best["v"].alias("mode"))
     modes = counted.groupBy(*[qcol(g) for g in group_by]).agg(best["v"].alias("mode"))
     groups = df.select(*[qcol(g) for g in group_by]).distinct()
-    return groups.join(modes, on=group_by, how="left")
+    return groups.join(modes, [groups[g].eqNullSafe(modes[g]) for g in group_by], "left") \
+        .select(*[groups[g] for g in group_by], "mode")
 
 
 def approx_median(df: DataFrame, group_by: list[str], column: str,
@@ -184,7 +216,7 @@ def exact_quantiles(df: DataFrame, group_by: list[str], column: str,
             wanted.append(covers)
             aggs.append(F.max(F.when(covers, F.col("__v"))).alias(f"__{side}{i}"))
     hits = ranked.where(_any_of(wanted))
-    picked = hits.groupBy(*[qcol(g) for g in keys]).agg(*aggs)
+    picked = hits.groupBy(*[qcol(g) for g in keys]).agg(*aggs) if keys else hits.agg(*aggs)
     cols = []
     for i, (name, p) in enumerate(probs.items()):
         pos = F.lit(float(p)) * (F.col("__n") - 1)
@@ -192,6 +224,8 @@ def exact_quantiles(df: DataFrame, group_by: list[str], column: str,
         a, b = F.col(f"__a{i}").cast("double"), F.col(f"__b{i}").cast("double")
         cols.append(F.when(lo == hi, a).otherwise((hi - pos) * a + (pos - lo) * b).alias(name))
     result = picked.select(*[qcol(g) for g in keys], *cols)
+    if not keys:
+        return result
     groups = df.select(*[qcol(g) for g in keys]).distinct()
     return groups.join(result, [groups[g].eqNullSafe(result[g]) for g in keys], "left") \
         .select(*[groups[g] for g in keys], *[result[n] for n in probs])
