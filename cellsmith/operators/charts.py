@@ -74,6 +74,26 @@ def aggregate(name: str, c: Column) -> Column:
     raise ValueError(f"Unknown chart aggregate {name!r}")
 
 
+# Aggregates computed as exact quantiles ranked across tasks.
+QUANTILE_AGGREGATES = {"median": 0.5, "q1": 0.25, "q3": 0.75}
+
+
+def measure_by(df: DataFrame, keys: list[tuple[Column, str]], field: str | None,
+               aggregate_name: str, alias: str = "value") -> DataFrame:
+    """One chart measure per key combination. Quantile aggregates are ranked
+    across tasks (see ``summaries.exact_quantiles``); the rest are one grouped
+    aggregate. A count needs no field."""
+    name = (aggregate_name or "sum").lower()
+    names = [n for _, n in keys]
+    framed = df.select(*[c.alias(n) for c, n in keys],
+                       (qcol(field) if field else F.lit(None)).alias("__m"))
+    if field and name in QUANTILE_AGGREGATES:
+        from cellsmith.operators.summaries import exact_quantiles
+        return exact_quantiles(framed, names, "__m", {alias: QUANTILE_AGGREGATES[name]})
+    measure = F.count(F.lit(1)) if field is None or name == "count" else aggregate(name, F.col("__m"))
+    return framed.groupBy(*names).agg(measure.alias(alias))
+
+
 def sum_or_zero(c: Column, dtype: T.DataType | None = None) -> Column:
     """Sum of non-null values, 0 (widened to the sum's type) when none."""
     return F.coalesce(F.sum(c), F.lit(0))
@@ -126,8 +146,7 @@ def series(df: DataFrame, x: str, y: str | None, aggregate_name: str = "sum",
            value: str = "value") -> DataFrame:
     """Aggregate y by x; rows with a null x are dropped."""
     rows = df.where(qcol(x).isNotNull())
-    measure = F.count(F.lit(1)) if y is None else _agg_for(df, aggregate_name, y)
-    return rows.groupBy(qcol(x)).agg(measure.alias(value))
+    return measure_by(rows, [(qcol(x), x)], y, "count" if y is None else aggregate_name, value)
 
 
 def _agg_for(df: DataFrame, name: str, field: str) -> Column:
@@ -143,9 +162,8 @@ def grouped(df: DataFrame, x: Column | str, color: str, y: str | None,
     x_col = qcol(x) if isinstance(x, str) else x
     x_name = x_name or (x if isinstance(x, str) else "x")
     rows = df.where(x_col.isNotNull())
-    measure = F.count(F.lit(1)) if y is None or aggregate_name == "count" \
-        else _agg_for(df, aggregate_name, y)
-    return rows.groupBy(x_col.alias(x_name), qcol(color)).agg(measure.alias(value))
+    return measure_by(rows, [(x_col, x_name), (qcol(color), color)], y,
+                      "count" if y is None else aggregate_name, value)
 
 
 def color_measure(df: DataFrame, x: str, y: str, y_aggregate: str,
@@ -162,21 +180,35 @@ def multi_series(df: DataFrame, x: Column, x_name: str, layers: list[dict],
     """Several y series on one x, in long form (x, series, value).
 
     Each layer is ``{field, aggregate, name}``; an unnamed layer is called
-    '<mark> layer <n>' (1-based). All layers share one aggregation pass."""
+    '<mark> layer <n>' (1-based). Plain aggregates share one pass; quantile
+    layers are ranked across tasks and added as their own rows."""
     rows = df.where(x.isNotNull())
-    names, measures = [], []
+    names, measures, spread = [], [], []
     for i, layer in enumerate(layers, start=1):
         name = layer.get("name") or f"{mark} layer {i}"
         field = layer.get("field")
-        agg_name = layer.get("aggregate", "sum")
+        agg_name = (layer.get("aggregate") or "sum").lower()
+        if field is not None and agg_name in QUANTILE_AGGREGATES:
+            spread.append((name, field, agg_name))
+            continue
         measure = F.count(F.lit(1)) if field is None or agg_name == "count" \
             else aggregate(agg_name, qcol(field))
         names.append(name)
-        measures.append(measure.cast("double").alias(f"__s{i}"))
-    wide = rows.groupBy(x.alias(x_name)).agg(*measures)
-    stacked = F.stack(F.lit(len(names)), *[v for i, n in enumerate(names, start=1)
-                                            for v in (F.lit(n), F.col(f"__s{i}"))])
-    return wide.select(F.col(x_name), stacked.alias("series", "value"))
+        measures.append(measure.cast("double").alias(f"__s{len(names)}"))
+    parts = []
+    if measures:
+        wide = rows.groupBy(x.alias(x_name)).agg(*measures)
+        stacked = F.stack(F.lit(len(names)), *[v for i, n in enumerate(names, start=1)
+                                                for v in (F.lit(n), F.col(f"__s{i}"))])
+        parts.append(wide.select(F.col(x_name), stacked.alias("series", "value")))
+    for name, field, agg_name in spread:
+        q = measure_by(rows, [(x, x_name)], field, agg_name, "value")
+        parts.append(q.select(F.col(x_name), F.lit(name).alias("series"),
+                              F.col("value").cast("double").alias("value")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def points(df: DataFrame, x: str, y: str, extra: Iterable[str] = ()) -> DataFrame:

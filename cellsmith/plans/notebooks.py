@@ -86,17 +86,16 @@ def chart_result(df: DataFrame, spec: dict) -> DataFrame:
     if kind == "pie":
         layer = layers[0] if layers else {"aggregate": "count"}
         category = color or x
-        rows = df.where(qcol(category).isNotNull()) if category else df
-        measure = charts.aggregate(layer.get("aggregate", "count"), qcol(layer["field"])) \
-            if layer.get("field") else F.count(F.lit(1))
-        return rows.groupBy(qcol(category)).agg(measure.alias("value"))
+        rows = df.where(qcol(category).isNotNull())
+        return charts.measure_by(rows, [(qcol(category), category)], layer.get("field"),
+                                 layer.get("aggregate", "count"))
     mark = spec.get("mark", "bar")
     if color and len(layers) <= 1:
         layer = layers[0] if layers else {"aggregate": "count"}
-        measure = charts.aggregate(layer.get("aggregate", "sum"), qcol(layer["field"])) \
-            if layer.get("field") else F.count(F.lit(1))
-        out = df.where(x_col.isNotNull()).groupBy(x_col.alias("x"), charts.color_key(qcol(color))
-                                                  .alias("color_key")).agg(measure.cast("double").alias("value"))
+        out = charts.measure_by(df.where(x_col.isNotNull()),
+                                [(x_col, "x"), (charts.color_key(qcol(color)), "color_key")],
+                                layer.get("field"), layer.get("aggregate", "sum"))
+        out = out.withColumn("value", F.col("value").cast("double"))
         if "full_stacked" in mark:
             return charts.full_stacked(out, "x")
         if "stacked" in mark:

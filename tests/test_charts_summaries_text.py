@@ -259,3 +259,14 @@ def test_exact_quantiles_with_a_hot_group(spark):
     for k in want:
         if want[k][0] is not None:
             assert got[k] == (pytest.approx(want[k][0]), pytest.approx(want[k][1]))
+
+
+def test_quantile_series_layers_match_percentile(spark, sf001):
+    df = run_logs.runs(spark, sf001)
+    day = charts.time_bucket(F.col("started_at"), "day")
+    got = {(r["day"], r["series"]): r["value"] for r in charts.multi_series(
+        df, day, "day", [{"aggregate": "count"}, {"field": "duration_ms", "aggregate": "q3", "name": "p75"}]).collect()}
+    want = {r["day"]: r["q"] for r in df.groupBy(day.alias("day")).agg(
+        F.percentile("duration_ms", 0.75).alias("q")).collect()}
+    assert {d: v for (d, s), v in got.items() if s == "p75"} == pytest.approx(want)
+    assert sum(v for (d, s), v in got.items() if s == "line layer 1") == df.count()
