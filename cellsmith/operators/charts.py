@@ -170,9 +170,14 @@ def color_measure(df: DataFrame, x: str, y: str, y_aggregate: str,
                   color: str, color_aggregate: str) -> DataFrame:
     """Colour as a second aggregated measure, not a key."""
     rows = df.where(qcol(x).isNotNull())
-    return rows.groupBy(qcol(x)).agg(
-        _agg_for(df, y_aggregate, y).alias("y_value"),
-        _agg_for(df, color_aggregate, color).alias("color_value"))
+    quantile = {(y_aggregate or "").lower(), (color_aggregate or "").lower()} & set(QUANTILE_AGGREGATES)
+    if not quantile:
+        return rows.groupBy(qcol(x)).agg(
+            _agg_for(df, y_aggregate, y).alias("y_value"),
+            _agg_for(df, color_aggregate, color).alias("color_value"))
+    ys = measure_by(rows, [(qcol(x), x)], y, y_aggregate, "y_value")
+    cs = measure_by(rows, [(qcol(x), "__x")], color, color_aggregate, "color_value")
+    return ys.join(cs, ys[x].eqNullSafe(cs["__x"]), "left").select(qcol(x), "y_value", "color_value")
 
 
 def multi_series(df: DataFrame, x: Column, x_name: str, layers: list[dict],

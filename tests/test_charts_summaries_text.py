@@ -270,3 +270,14 @@ def test_quantile_series_layers_match_percentile(spark, sf001):
         F.percentile("duration_ms", 0.75).alias("q")).collect()}
     assert {d: v for (d, s), v in got.items() if s == "p75"} == pytest.approx(want)
     assert sum(v for (d, s), v in got.items() if s == "line layer 1") == df.count()
+
+
+def test_color_measure_with_quantiles(spark, sf001):
+    df = run_logs.runs(spark, sf001)
+    got = {r["cell_type"]: (r["y_value"], r["color_value"]) for r in charts.color_measure(
+        df, "cell_type", "duration_ms", "median", "rows_returned", "q1").collect()}
+    want = {r["cell_type"]: (r["m"], r["q"]) for r in df.groupBy("cell_type").agg(
+        F.median("duration_ms").alias("m"), F.percentile("rows_returned", 0.25).alias("q")).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k] == (pytest.approx(want[k][0]), pytest.approx(want[k][1]))
