@@ -11,6 +11,15 @@ Sub-packages:
 * ``streaming`` - Structured Streaming monitors and ingestion
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from cellsmith.session import build_session, use_utc
 
+# Functions that run in Python workers (workbook readers and writers, the
+# regex check of spec audits) are shipped with their code, so executors need
+# no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["build_session", "use_utc"]
