@@ -94,7 +94,7 @@ def measure_by(df: DataFrame, keys: list[tuple[Column, str]], field: str | None,
     return framed.groupBy(*names).agg(measure.alias(alias))
 
 
-def sum_or_zero(c: Column, dtype: T.DataType | None = None) -> Column:
+def sum_or_zero(c: Column) -> Column:
     """Sum of non-null values, 0 (widened to the sum's type) when none."""
     return F.coalesce(F.sum(c), F.lit(0))
 
@@ -111,7 +111,7 @@ def aggregate_table(df: DataFrame, x: str, field: str) -> DataFrame:
         F.count(c).alias("valid"),
         F.count_if(c.isNull()).alias("missing"),
         F.count_distinct(c).alias("distinct"),
-        sum_or_zero(c, df.schema[field].dataType).alias("sum"),
+        sum_or_zero(c).alias("sum"),
         F.avg(c).alias("mean"),
         F.min(c).alias("min"),
         F.max(c).alias("max"),
@@ -151,7 +151,7 @@ def series(df: DataFrame, x: str, y: str | None, aggregate_name: str = "sum",
 
 def _agg_for(df: DataFrame, name: str, field: str) -> Column:
     if (name or "sum").lower() == "sum":
-        return sum_or_zero(qcol(field), df.schema[field].dataType)
+        return sum_or_zero(qcol(field))
     return aggregate(name, qcol(field))
 
 
@@ -217,9 +217,9 @@ def multi_series(df: DataFrame, x: Column, x_name: str, layers: list[dict],
 
 
 def points(df: DataFrame, x: str, y: str, extra: Iterable[str] = ()) -> DataFrame:
-    """Aggregate none: every row whose x and y are both present."""
-    cols = list(dict.fromkeys([*extra]))
-    return df.where(qcol(x).isNotNull() & qcol(y).isNotNull()).select(*[qcol(c) for c in cols])
+    """Aggregate none: every row whose x and y are both present, with the
+    listed columns (x, y and optional colour and opacity fields)."""
+    return df.where(qcol(x).isNotNull() & qcol(y).isNotNull()).select(*[qcol(c) for c in extra])
 
 
 # --- colour keys, stacking, shares ------------------------------------------------
@@ -285,7 +285,7 @@ def pie(df: DataFrame, category: str, mode: str = "count", measure: str | None =
         return df.select(qcol(category), qcol(measure).alias(value))
     if mode == "sum":
         return df.groupBy(qcol(category)).agg(
-            sum_or_zero(qcol(measure), df.schema[measure].dataType).alias(value))
+            sum_or_zero(qcol(measure)).alias(value))
     return df.groupBy(qcol(category)).agg(F.count(F.lit(1)).alias(value))
 
 
