@@ -28,19 +28,25 @@ PROSE_WORDS = 12
 
 #: A sentence's end, with closing quotes and brackets after it.
 END_MARK = r"[.!?…:;。！？][\"'”’»)\]]*\s*$"
-#: Two or more separators between short entries, or a lone menu word.
-NAVIGATION = (r"\|[^|]*\||(?:[»›→•·][^»›→•·]*){3}"
-              r"|(?i)^\s*(?:home|menu|login|log in|sign in|sign up|search|next|previous|back to top|share|contact us)\s*$")
+#: Two or more separators between short entries.
+SEPARATED = r"\|[^|]*\|"
+#: A lone menu word.
+MENU_WORD = (r"(?im)^\s*(?:home|menu|log ?in|sign in|sign up|search|next|previous|back to top|share|contact us)\s*$")
 #: Notices that sites put on every page.
 BOILERPLATE = (r"(?i)\b(?:all rights reserved|accept (?:all )?cookies|we use cookies|enable javascript"
                r"|terms of (?:use|service)|privacy policy|subscribe to our newsletter|lorem ipsum)\b")
 
 
-def good_line(line: Column) -> Column:
-    """Whether a line passes the punctuation, navigation and boilerplate rules."""
+def good_line(line: Column, has_symbols: Column, has_notices: Column) -> Column:
+    """Whether a line passes the punctuation, navigation and boilerplate rules.
+
+    The two flags say whether the document has any symbol or site phrase; without
+    them, the rules that look for those can't fail and are skipped.
+    """
     symbols = F.length(line) - F.length(F.translate(line, SYMBOLS, ""))
     prose = line.rlike(END_MARK) | (word_count(line) >= PROSE_WORDS)
-    return (symbols <= MAX_SYMBOL_SHARE * F.length(line)) & prose & ~line.rlike(NAVIGATION) & ~line.rlike(BOILERPLATE)
+    return prose & (~has_symbols | ((symbols <= MAX_SYMBOL_SHARE * F.length(line)) & ~line.rlike(SEPARATED))) & (
+        ~has_notices | ~(line.rlike(MENU_WORD) | line.rlike(BOILERPLATE)))
 
 
 def _repeated_words(measured: DataFrame) -> DataFrame:
@@ -76,22 +82,23 @@ def clean_lines(docs: DataFrame) -> DataFrame:
     characters. Null and empty texts have no words, so they fail. An empty table
     gives no rows.
     """
-    text, blank_free = F.col("text"), F.translate("text", BLANKS, "")
+    text = F.col("text")
     trimmed = F.btrim("text", F.lit(BLANKS))
     with_words = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
     measured = docs.select("doc_id", whole_text().alias("text")).select(
-        "doc_id", "text",
-        F.when(trimmed != "", F.transform(F.split(trimmed, BLANK_RUN), lambda word: F.xxhash64(word))).alias("hashes"),
-        with_words.alias("lines"), F.length(blank_free).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"))
-    counted = measured.withColumn("n_words", F.coalesce(F.size("hashes"), F.lit(0)).cast("long")).withColumn(
-        "n_words", F.greatest("n_words", F.lit(0))).withColumn(
-        "n_dup_lines", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long")).drop("text")
-    repeated = _repeated_words(counted).withColumn("good", F.filter("lines", good_line)).drop("lines")
-    clean = repeated.withColumn("clean_text", F.array_join("good", "\n")).drop("good")
+        "doc_id", "text", F.when(trimmed != "", F.split(trimmed, BLANK_RUN)).alias("words"), with_words.alias("lines"),
+        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        (text.rlike(MENU_WORD) | text.rlike(BOILERPLATE)).alias("has_notices"))
+    counted = measured.select(
+        "doc_id", "lines", "n_symbols", "has_notices", F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"),
+        F.coalesce(F.length(F.array_join("words", "")), F.lit(0)).cast("long").alias("word_chars"),
+        F.when(F.col("words").isNull(), F.lit(0)).otherwise(F.size("words")).cast("long").alias("n_words"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"))
+    good = F.filter("lines", lambda line: good_line(line, F.col("n_symbols") > 0, F.col("has_notices")))
+    clean = _repeated_words(counted).withColumn("clean_text", F.array_join(good, "\n")).drop("lines", "has_notices")
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    lost = 1 - F.length(F.translate("clean_text", BLANKS, "")) / F.greatest("word_chars", F.lit(1))
+    lost = 1 - F.length(F.regexp_replace("clean_text", BLANK_RUN, "")) / F.greatest("word_chars", F.lit(1))
     return clean.withColumn("base_failed", failed).withColumn("lost_share", lost).withColumn(
         "kept", ~F.col("base_failed") & (F.col("lost_share") <= MAX_LOST))
 
