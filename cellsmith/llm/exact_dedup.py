@@ -57,7 +57,7 @@ def _build_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     def run() -> pd.DataFrame:
         rows = pd.concat(held)
         digests = np.frombuffer(b"".join(rows["digest"]), ">u8").reshape(-1, 4).astype(np.uint64)
-        ids = rows["doc_id"].fillna(NO_ID).to_numpy(np.int64)
+        ids = rows["doc_id"].to_numpy(np.int64)
         entries = np.column_stack([ids, rows["row_key"].to_numpy(np.int64), np.ones(len(rows), np.int64)])
         return _slices(*_reduce(digests, entries), 0, 0, int(rows["run"].iloc[0]))
 
@@ -96,7 +96,8 @@ def copied_digests(digests: DataFrame) -> DataFrame:
     keep_id is the largest long where every copy's id is null.
     """
     runs = (digests.agg(F.max("run")).first()[0] or 0) + 1
-    slices = digests.select("doc_id", "row_key", "digest", "run").mapInPandas(_build_runs, SLICES)
+    slices = digests.select(
+        F.coalesce("doc_id", F.lit(int(NO_ID))).alias("doc_id"), "row_key", "digest", "run").mapInPandas(_build_runs, SLICES)
     level = 0
     while FAN ** level < runs:
         level += 1
