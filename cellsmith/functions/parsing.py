@@ -24,10 +24,10 @@ NUMBER_TEXT_RE = (r"^\s*[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
 
 # A strict number cell: optional sign, digits, optional fraction and optional
 # exponent; no spaces, separators or words.
-STRICT_NUMBER_RE = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?$"
+STRICT_NUMBER_RE = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\z"
 
 # A plain decimal: optional sign, digits, optional fraction.
-PLAIN_DECIMAL_RE = r"^[+-]?\d+(\.\d+)?$"
+PLAIN_DECIMAL_RE = r"^[+-]?\d+(\.\d+)?\z"
 
 _PY_NUMBER = re.compile(NUMBER_TEXT_RE.replace("(?i:", "(?:"), re.IGNORECASE)
 
@@ -138,7 +138,7 @@ def _month_number(text: Column) -> Column:
 def _layout_date(c: Column, regex: str, groups: tuple[int, int, int]) -> Column:
     """The calendar date a text holds in one layout, null when it does not
     match or names a day that does not exist."""
-    pattern = f"(?i)^{regex}$"
+    pattern = f"(?i)^{regex}\\z"
     y, m, d = (F.regexp_extract(c, pattern, g) for g in groups)
     named = _MONTH in regex or _MON in regex
     month = _month_number(m) if named else m.cast("int")
@@ -174,7 +174,7 @@ def layout_date_sql(column_sql: str) -> str:
     columns are profiled at once."""
     branches = []
     for _, regex, (gy, gm, gd) in DATE_LAYOUTS:
-        pat = _raw(f"(?i)^{regex}$")
+        pat = _raw(f"(?i)^{regex}\\z")
 
         def ext(g: int, pat: str = pat) -> str:
             return f"regexp_extract({column_sql}, {pat}, {g})"
@@ -221,13 +221,13 @@ def _any(*conds: Column) -> Column:
 # ISO-8601 date-time: T or space between date and time, optional fraction,
 # optional offset (Z, +HH, +HHMM, +HH:MM); no offset means UTC.
 ISO_DATETIME_RE = (r"^(\d{4}-\d{2}-\d{2})[Tt ](\d{2}:\d{2}:\d{2})(\.\d{1,9})?"
-                   r"(Z|z|[+-]\d{2}(:?\d{2})?)?$")
+                   r"(Z|z|[+-]\d{2}(:?\d{2})?)?\z")
 
 
 def iso_timestamp(c: Column) -> Column:
     """Text in ISO-8601 date-time form to a timestamp (UTC when no offset is
     given); anything else null."""
-    text = F.trim(c)
+    text = c
     day = F.regexp_extract(text, ISO_DATETIME_RE, 1)
     clock = F.regexp_extract(text, ISO_DATETIME_RE, 2)
     frac = F.regexp_extract(text, ISO_DATETIME_RE, 3)

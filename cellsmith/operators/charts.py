@@ -425,19 +425,12 @@ def facet_bins(df: DataFrame, field: str, max_bins: int = 5) -> DataFrame:
 
 # --- output budget --------------------------------------------------------------------
 
-def within_budget(df: DataFrame, order: list[Column], n_columns: int,
-                  budget: int = CELL_BUDGET, status: str = "chart_status",
-                  keep_rows: int | None = None) -> DataFrame:
-    """Cap a chart's output at ``budget`` cells (rows x columns).
-
-    When over, the first ``keep_rows`` rows (default budget // columns, at
-    least one) in ``order`` are kept and the status is 'OVERLOADED'; else all
-    rows with 'SUCCESS'. The row count is a scalar subquery, and the capped
-    branch is a top-k, so the cap never applies to the chart's input."""
+def with_budget_status(df: DataFrame, n_columns: int, budget: int = CELL_BUDGET,
+                       status: str = "chart_status") -> DataFrame:
+    """Every row, flagged 'OVERLOADED' when rows x columns exceed ``budget``, else 'SUCCESS'.
+
+    The flag tells a viewer that the chart is too dense to draw; no row is dropped.
+    The row count is a scalar subquery."""
     n = df.select(F.count(F.lit(1))).scalar()
     over = n * F.lit(n_columns) > F.lit(budget)
-    keep = keep_rows if keep_rows is not None else max(budget // n_columns, 1)
-    capped = df.orderBy(*order).limit(keep).where(over)
-    whole = df.where(~over)
-    flag = F.when(over, F.lit("OVERLOADED")).otherwise(F.lit("SUCCESS"))
-    return whole.unionByName(capped).withColumn(status, flag)
+    return df.withColumn(status, F.when(over, F.lit("OVERLOADED")).otherwise(F.lit("SUCCESS")))

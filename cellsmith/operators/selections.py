@@ -67,8 +67,7 @@ def brush_string(df: DataFrame, column: str, lower: str, upper: str,
                  action: str = KEEP) -> DataFrame:
     """Inclusive lexicographic range by Unicode code points."""
     c = qcol(column)
-    key = F.encode(c, "UTF-8")  # UTF-8 byte order is code point order
-    inside = (key >= F.encode(F.lit(lower), "UTF-8")) & (key <= F.encode(F.lit(upper), "UTF-8"))
+    inside = (c >= F.lit(lower)) & (c <= F.lit(upper))  # text is ordered by its UTF-8 bytes, as code points are
     return _apply(df, c, inside, action)
 
 

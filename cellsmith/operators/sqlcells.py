@@ -16,6 +16,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 PLACEHOLDER = re.compile(r"\{\{\s*([A-Za-z_][A-Za-z0-9_]*)\s*\}\}")
+STRING_LITERAL = re.compile(r"'(?:[^'\\]|''|\\.)*'")
 
 
 class UndefinedName(KeyError):
@@ -45,7 +46,15 @@ def render(template: str, context: Mapping[str, object] | None = None,
             return f":{name}"
         raise UndefinedName(f"No cell or context value named {name!r}")
 
-    return PLACEHOLDER.sub(substitute, template), args
+    def unquote(m: re.Match) -> str:
+        literal = m.group(0)
+        if PLACEHOLDER.fullmatch(literal[1:-1]):
+            return literal[1:-1]  # the value is bound as a literal anyway
+        if PLACEHOLDER.search(literal):
+            raise ValueError(f"A placeholder can't be part of a longer text: {literal}")
+        return literal
+
+    return PLACEHOLDER.sub(substitute, STRING_LITERAL.sub(unquote, template)), args
 
 
 def run_sql(spark: SparkSession, template: str, context: Mapping[str, object] | None = None,

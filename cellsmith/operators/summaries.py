@@ -74,7 +74,7 @@ def calculation(df: DataFrame, column: str, name: str) -> Column:
     if name == COUNT_EMPTY:
         return F.count_if(c.isNull())
     if name == COUNT_UNIQUE:
-        return F.count_distinct(c) + F.max(F.when(c.isNull(), 1).otherwise(0))
+        return F.count_distinct(c) + F.coalesce(F.max(F.when(c.isNull(), 1).otherwise(0)), F.lit(0))
     if name == PERCENT_EMPTY:
         return percent_text(F.count_if(c.isNull()), F.count(F.lit(1)))
     if name == PERCENT_NOT_EMPTY:

@@ -153,8 +153,8 @@ def save_overwrite(spark: SparkSession, root: str) -> DataFrame:
     last_overwrite = df.where(F.col("write_mode") == "overwrite").agg(F.max("batch_id")).scalar()
     location = output_location(spark, TARGET)
     loads.save_batches(spark, df.where(F.col("batch_id") == first_append), cols, location, CLOCK)
-    return loads.save_batches(spark, df.where(F.col("batch_id") == last_overwrite)
-                              .withColumn("write_mode", F.lit("overwrite")), cols, location, CLOCK)
+    return loads.save_batches(spark, df.where(F.col("batch_id") == last_overwrite), cols, location, CLOCK,
+                              mode="overwrite")
 
 
 def save_receipt(spark: SparkSession, root: str) -> DataFrame:

@@ -162,8 +162,7 @@ def refresh_notebook(spark: SparkSession, root: str, specs: DataFrame, notebook_
                     sums.write.mode("overwrite").parquet(f"{location}/summaries")
             elif cell["cell_type"] == "chart":
                 dataset = chart_result(df, spec)
-                result = charts.within_budget(dataset, [qcol(c).asc_nulls_first() for c in dataset.columns],
-                                              len(dataset.columns))
+                result = charts.with_budget_status(dataset, len(dataset.columns))
             else:
                 result = single_value_result(df, spec, TIME_FIELDS.get(name))
             result.write.mode("overwrite").parquet(f"{location}/result")
@@ -173,7 +172,7 @@ def refresh_notebook(spark: SparkSession, root: str, specs: DataFrame, notebook_
                 status = stored.select("chart_status").first()[0]
             manifest.append((*base, "EMPTY" if rows == 0 else status, rows, location, None))
         except (SpecError, KeyError, TypeError, ValueError, PySparkException) as err:
-            manifest.append((*base, "ERROR", None, None, str(err)[:200]))
+            manifest.append((*base, "ERROR", None, None, str(err)))
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
 
 

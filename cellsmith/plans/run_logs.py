@@ -368,11 +368,11 @@ CHART_AUTO_MEASURE_SQL = "SELECT run_id, started_at, 'duration_ms' AS y_field, d
 
 
 def chart_point_budget(spark: SparkSession, root: str) -> DataFrame:
-    """A point chart of chart-cell runs capped at 50,000 output cells."""
+    """A point chart of chart-cell runs, flagged when it has over 50,000 cells."""
     df = runs(spark, root).where(F.col("cell_type") == "chart")
     pts = df.where(F.col("started_at").isNotNull() & F.col("duration_ms").isNotNull()) \
         .select("run_id", "started_at", "duration_ms", "status")
-    return charts.within_budget(pts, [F.col("started_at").asc(), F.col("run_id").asc()], 3)
+    return charts.with_budget_status(pts, 3)
 
 
 CHART_POINT_BUDGET_SQL = """
@@ -380,7 +380,7 @@ WITH p AS (SELECT run_id, started_at, duration_ms, status FROM cell_runs
            WHERE cell_type = 'chart' AND started_at IS NOT NULL AND duration_ms IS NOT NULL),
 n AS (SELECT count(*) AS n FROM p)
 SELECT p.*, CASE WHEN n * 3 > 50000 THEN 'OVERLOADED' ELSE 'SUCCESS' END AS chart_status
-FROM p, n WHERE n * 3 <= 50000
+FROM p, n
 """
 
 
@@ -391,8 +391,7 @@ def chart_cell_dataset(spark: SparkSession, root: str) -> DataFrame:
     weekly = df.groupBy(week.alias("week"), F.col("status")).agg(F.count(F.lit(1)).alias("runs"))
     weekly = weekly.select("week", F.date_format("week", "yyyy-MM-dd").alias("week_label"),
                            "status", "runs")
-    return charts.within_budget(weekly, [F.col("week").asc(), F.col("status").asc_nulls_first()],
-                                5, keep_rows=10_000)
+    return charts.with_budget_status(weekly, 5)
 
 
 CHART_CELL_DATASET_SQL = """

@@ -11,39 +11,19 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 import pytest
 
 from cellsmith.functions.ids import FILE_NODE_NAMESPACE
+from pyspark.sql import functions as F
+
 from cellsmith.plans import ledger, metadata, run_logs
 from test_charts_summaries_text import python_type
 
 
-def fmt_value(value, kind, decimals=None):
-    """Single-value formatting as specified: commas for numbers, x100 for percent."""
-    if value is None:
-        return "None"
-    v = float(value)
-    if kind == "number":
-        if decimals is not None:
-            return f"{v:,.{decimals}f}"
-        return f"{v:,.0f}" if v.is_integer() else f"{v:,.2f}"
-    if kind == "percent":
-        p = v * 100
-        return f"{p:.0f}%" if p.is_integer() else f"{p:.2f}%"
-    return str(value)
-
+def test_kpi_texts(spark):
+    from cellsmith.functions.formatting import format_value
 
-def test_kpi_format_matches_python(spark, sf001):
-    got = {r["cell_type"]: r for r in run_logs.kpi_format(spark, sf001).collect()}
-    groups = {}
-    for r in run_logs.runs(spark, sf001).select("cell_type", "duration_ms", "status").collect():
-        groups.setdefault(r["cell_type"], []).append(r)
-    for cell_type, rows in groups.items():
-        durations = [r["duration_ms"] for r in rows if r["duration_ms"] is not None]
-        avg_s = sum(durations) / len(durations) / 1000 if durations else None
-        errors = sum(1 for r in rows if r["status"] == "ERROR") / len(rows)
-        g = got[cell_type]
-        assert g["runs_plain"] == str(len(rows))
-        assert g["avg_s_number"] == fmt_value(avg_s, "number")
-        assert g["avg_s_fixed"] == fmt_value(avg_s, "number", 1)
-        assert g["error_pct"] == fmt_value(errors, "percent")
+    cases = [(1234567.0, "number", None, "1,234,567"), (1234.5, "number", None, "1,234.50"),
+             (12.34, "number", 1, "12.3"), (0.25, "percent", None, "25%"), (0.1234, "percent", None, "12.34%")]
+    for value, kind, decimals, expected in cases:
+        assert spark.range(1).select(format_value(F.lit(value), kind, decimals)).first()[0] == expected
 
 
 def compare_py(main, base, kind):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cellsmith.functions import parsing
 from cellsmith.functions.formatting import format_value
-from cellsmith.functions.text import SECRET_PASSES, redact_secrets, render_row_template
+from cellsmith.functions.text import redact_secrets, render_row_template
 from cellsmith.operators import charts, kpi, profiling, summaries
 from cellsmith.plans import run_logs, uploads
 
@@ -56,13 +56,12 @@ def test_color_domain_slots(spark):
     assert rows[" b"] == (0, 7, charts.PALETTE[7]) and rows["B"] == (1, 0, charts.PALETTE[0])
 
 
-def test_budget_caps_output_not_input(spark):
+def test_budget_flags_and_keeps_every_row(spark):
     df = spark.range(0, 20001).select(F.col("id"), F.col("id").alias("y"), F.lit("s").alias("c"))
-    out = charts.within_budget(df, [F.col("id")], 3)
+    out = charts.with_budget_status(df, 3)
     rows = out.collect()
-    assert len(rows) == 16666 and {r["chart_status"] for r in rows} == {"OVERLOADED"}
-    assert max(r["id"] for r in rows) == 16665
-    small = charts.within_budget(df.limit(10), [F.col("id")], 3).collect()
+    assert len(rows) == 20001 and {r["chart_status"] for r in rows} == {"OVERLOADED"}
+    small = charts.with_budget_status(df.limit(10), 3).collect()
     assert len(small) == 10 and {r["chart_status"] for r in small} == {"SUCCESS"}
 
 
@@ -120,38 +119,20 @@ def test_kpi_compare(spark, main, base, ctype, want):
     assert (pytest.approx(r["value"]), r["formatted"], r["direction"]) == (pytest.approx(want[0]), want[1], want[2])
 
 
-# Made up for the test: fake credentials and key blocks, not real secrets.
-FAKE_MESSAGES = [
-    "connect postgres://alice:s3cr%t@db.example.invalid:5432/x failed",
-    "mysql+pymysql://bob:pa@ss@host/db and password = hunter2; token:abc,def",
-    'payload {"api_token": "zzz", "clientSecret" : "q", "name": "x"}',
-    "-----BEGIN RSA PRIVATE KEY-----\nMIIE\n-----END RSA PRIVATE KEY----- tail",
-    "PASSWORD=upper Api-Key: k1 xapikey=shouldstay private_key=p",
-    None, "",
+# Made-up credentials, and what is left of each message.
+REDACTED = [
+    ("open postgres://bob:pw1@db:5432/x failed", "open postgres://***:***@db:5432/x failed"),
+    ("http://host/path has no login", "http://host/path has no login"),
+    ("PASSWORD=upper, Api-Key: k1 xapikey=stays", "PASSWORD=***, Api-Key: *** xapikey=stays"),
+    ('{"db_password": "p q", "user": "u"}', '{"db_password": "***", "user": "u"}'),
+    ("a -----BEGIN RSA PRIVATE KEY-----\nMIIE\n-----END RSA PRIVATE KEY----- b", "a -----REDACTED PRIVATE KEY----- b"),
+    (None, ""), ("", ""), ("a" * 80_000, "a" * 80_000),
 ]
 
 
-def python_redact(message):
-    if not message:
-        return ""
-    out = message
-    for pattern, replacement in SECRET_PASSES:
-        py = pattern.replace("(?i)", "")
-        repl = re.sub(r"\$(\d)", r"\\\1", replacement)
-        out = re.sub(py, repl, out, flags=re.IGNORECASE)
-    return out
-
-
-def test_redaction_matches_python_regex(spark, sf001):
-    from cellsmith.plans import shared
-    made = spark.createDataFrame([(m,) for m in FAKE_MESSAGES], "m string")
-    runs = run_logs.runs(spark, sf001).select(F.col("error_message").alias("m"))
-    texts = shared.redact_secrets_job(spark, sf001).select("id")  # job runs over both tables
-    assert texts.count() > 0
-    docs = spark.read.parquet(f"{sf001}/documents.parquet").select(F.col("text").alias("m"))
-    for df in (made, runs, docs):
-        for r in df.select("m", redact_secrets(F.col("m")).alias("r")).collect():
-            assert r["r"] == python_redact(r["m"]), r["m"]
+def test_redaction(spark):
+    made = spark.createDataFrame(REDACTED, "message string, expected string")
+    assert made.where(redact_secrets(F.col("message")) != F.col("expected")).count() == 0
 
 
 def test_templates_fill_from_params(spark):

@@ -71,9 +71,8 @@ def test_saves_apply_batches_in_order(spark, tmp_path):
     out = loads.save_batches(spark, rows, target, location, CLOCK, allowed_contexts=["edit_mode"])
     assert sorted(r["key"] for r in out.collect()) == ["b", "b", "d"]
     empty = spark.createDataFrame([], rows.schema)
-    after = loads.save_batches(spark, empty.withColumn("write_mode", F.lit("overwrite")), target,
-                               location, CLOCK)
-    assert after.count() == 3  # no overwrite batch in an empty frame: nothing changes
+    assert loads.save_batches(spark, empty, target, location, CLOCK, mode="append").count() == 3
+    assert loads.save_batches(spark, empty, target, location, CLOCK, mode="overwrite").count() == 0
     loads.write_rows(spark.createDataFrame([], "key string"), location, "overwrite")
     assert loads.read_target_table(spark, location).count() == 0
     assert loads.read_target_table(spark, location).columns == ["key"]

@@ -93,3 +93,20 @@ def test_ingest_survives_a_restart_without_loss_or_repeats(spark, tmp_path):
                                        files_per_batch=1).awaitTermination()
     got = sorted(r["row_id"] for r in upload_ingest.read_ingested(spark, table).collect())
     assert got == list(range(40))
+
+
+def test_strict_text_forms(spark):
+    from cellsmith.functions import parsing
+    from cellsmith.operators.specs import is_json_object
+    from cellsmith.operators.sqlcells import render
+
+    one = spark.range(1)
+    assert one.select(parsing.lenient_double(F.lit("12\n")), parsing.layout_date(F.lit("2026-03-15\n")),
+                      parsing.iso_timestamp(F.lit(" 2026-03-15 10:00:00"))).first() == (None, None, None)
+    texts = ['{"a":1}', ' {} ', '{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "{'a':1}", "[1]", "", None]
+    found = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select(
+        "i", is_json_object(F.col("t")).alias("ok")).orderBy("i").collect()
+    assert [row.ok for row in found] == [True, True] + [False] * 7
+    assert render("SELECT '{{ x }}'", {"x": 1}) == ("SELECT :x", {"x": 1})
+    with pytest.raises(ValueError):
+        render("SELECT 'a {{ x }}'", {"x": 1})
