@@ -66,3 +66,16 @@ def catalog_tree(columns: DataFrame) -> DataFrame:
         F.when(is_column, F.col("data_type")).alias("data_type"),
         F.when(is_column, logical_type(F.col("data_type"))).alias("logical_type"))
     return nodes.dropDuplicates(["connector_id", "path"])
+
+
+def search(nodes: DataFrame, text: str | None, max_depth: int | None = None) -> DataFrame:
+    """Nodes whose own name contains the text, ignoring case, with the number of elements in their path.
+
+    '*' or no text finds every node, and no character of the text is special."""
+    out = nodes.withColumn("depth", F.size("path"))
+    if max_depth is not None:
+        out = out.where(F.col("depth") <= max_depth)
+    wanted = text or ""
+    if wanted.strip() in ("", "*"):
+        return out
+    return out.where(F.lower("name").contains(F.lower(F.lit(wanted))))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellsmith.operators.conditions import qcol
+from cellsmith.operators.views import with_positions
 
 # Chart colour palette, in slot order.
 PALETTE = ("#713E5A", "#D57A66", "#6564A6", "#CBD20F",
@@ -265,13 +266,34 @@ def stack_labels(values: DataFrame, x: str, key: str = "color_key", value: str =
     return segments.unionByName(totals)
 
 
+def horizontal_bars(values: DataFrame, category: str, mark: Column, keys: Iterable[str] = (),
+                    descending: Column | None = None, color: str = "color_key", value: str = "value") -> DataFrame:
+    """Start and end on the x axis of each bar or segment, with the category on y.
+
+    ``mark`` is 'stacked_bar', 'full_stacked_bar' (each category spans its absolute total, null when
+    that is 0) or anything else for bars that all start at 0. ``keys`` tell several charts in one
+    frame apart. Segments follow each other by colour key, reversed where ``descending`` is true."""
+    reverse = F.coalesce(descending, F.lit(False)) if descending is not None else F.lit(False)
+    bar = [*[qcol(k) for k in keys], qcol(category)]
+    side = Window.partitionBy(*bar, F.col(value) < 0).orderBy(
+        F.when(~reverse, qcol(color)), F.when(reverse, qcol(color)).desc())
+    before = F.coalesce(F.sum(value).over(side.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    total = F.sum(F.abs(F.col(value))).over(Window.partitionBy(*bar))
+    is_stacked = F.coalesce(mark.isin("stacked_bar", "full_stacked_bar"), F.lit(False))
+    scale = F.when(mark == "full_stacked_bar", F.when(total != 0, total)).otherwise(F.lit(1))
+    start = F.when(is_stacked, before).otherwise(F.lit(0))
+    return values.select("*", (start / scale).cast("double").alias("x_start"),
+                         ((start + F.col(value)) / scale).cast("double").alias("x_end"))
+
+
 def share_of_total(values: DataFrame, value: str = "value", within: Iterable[str] = (),
                    share: str = "share", absolute: bool = False) -> DataFrame:
     """Each row's value divided by the total over ``within`` (all rows when
     empty); null when the total is 0. Runs on aggregated rows only."""
-    w = Window.partitionBy(*[qcol(c) for c in within]) if within else Window.partitionBy()
     base = F.abs(F.col(value)) if absolute else F.col(value)
-    total = F.sum(base).over(w)
+    # Over all rows the total is a scalar, so that the rows themselves never meet in one task.
+    total = F.sum(base).over(Window.partitionBy(*[qcol(c) for c in within])) if within else \
+        values.agg(F.sum(base)).scalar()
     return values.withColumn(share, F.try_divide(F.col(value).cast("double"),
                                                  F.when(total != 0, total).cast("double")))
 
@@ -306,13 +328,12 @@ def color_domain(df: DataFrame, color: str, series_index: int = 0,
                  palette: tuple[str, ...] = PALETTE,
                  overrides: dict[str, str] | None = None) -> DataFrame:
     """Distinct colour keys sorted by code points, with position, palette slot
-    and colour (a user's colour for a key wins over its slot). The window
-    runs on the distinct keys only."""
+    and colour (a user's colour for a key wins over its slot). Positions are
+    counted across tasks, as a free-text column can have any number of keys."""
     keys = df.select(color_key(qcol(color)).alias("color_key")).distinct()
-    position = (F.row_number().over(Window.orderBy(
-        F.encode(F.col("color_key"), "UTF-8"))) - 1).cast("int")
     colors = F.array(*[F.lit(p) for p in palette])
-    out = keys.withColumn("position", position)
+    placed = with_positions(keys, [F.col("color_key")])
+    out = placed.select("color_key", (F.col("position") - 1).cast("int").alias("position"))
     out = out.withColumn("slot", ((F.lit(series_index) + F.col("position")) % len(palette)).cast("int"))
     color_col = F.element_at(colors, F.col("slot") + 1)
     if overrides:

@@ -17,12 +17,12 @@ from __future__ import annotations
 
 import json
 import math
-import re
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 from typing import Any, Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,10 +109,10 @@ def column_kinds(df: DataFrame, date_columns: Iterable[str] = ()) -> dict[str, s
 
 
 def regex_is_valid(pattern: str) -> bool:
-    """Whether a contains-pattern compiles; an invalid one matches nothing."""
+    """Whether Spark, which does the matching, accepts a contains-pattern; an invalid one matches nothing."""
     try:
-        re.compile(pattern)
-    except re.error:
+        SparkSession.active().sql("SELECT '' RLIKE :pattern", args={"pattern": pattern}).collect()
+    except PySparkException:
         return False
     return True
 

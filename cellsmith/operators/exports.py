@@ -8,19 +8,21 @@ file a batch at a time, so no group is ever held in memory whole.
 
 from __future__ import annotations
 
-import os
+import hashlib
 import re
 import uuid
 from collections.abc import Iterator
-from typing import Iterable
+from itertools import groupby
 
-import pandas as pd
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellsmith.functions.records import flat_value
 from cellsmith.operators.conditions import qcol
+from cellsmith.operators.views import with_positions
 from cellsmith.sources.files import write_delimited
 from cellsmith.sources.workbooks import WorkbookWriter
 
@@ -58,50 +60,68 @@ def export_csv(df: DataFrame, folder: str, title: str, order: list[Column]) -> s
     return path
 
 
-MANIFEST_SCHEMA = T.StructType([
-    T.StructField("group_key", T.StringType()),
-    T.StructField("file_name", T.StringType()),
-    T.StructField("data_rows", T.LongType()),
-])
+MANIFEST = pa.schema([("group_key", pa.string()), ("file_name", pa.string()), ("data_rows", pa.int64())])
+#: A sheet holds 1,048,576 rows, one of them the header.
+SHEET_ROWS = 1_048_575
+
+
+def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder, given as a path or a URI, and the folder's path in it."""
+    scheme, colon, path = folder.partition(":")
+    if colon and scheme == "file":
+        return fs.LocalFileSystem(), "/" + path.lstrip("/")
+    if colon and scheme in ("s3a", "s3n"):
+        return fs.FileSystem.from_uri(f"s3:{path}")
+    return fs.FileSystem.from_uri(folder) if colon else (fs.LocalFileSystem(), folder)
+
+
+def workbook_name(title: str, number: int = 0) -> str:
+    """The file name of a titled workbook; ``number`` counts the further files of a long one.
+
+    A title that had to be cleaned gets a digest of its full text, so that two titles never share a file."""
+    stem = file_title(title)
+    if stem != title:
+        stem += "-" + hashlib.sha256(title.encode()).hexdigest()[:12]
+    return f"{stem} ({number + 1}).xlsx" if number else f"{stem}.xlsx"
 
 
 def export_workbooks(df: DataFrame, folder: str, group: str, order: list[str],
-                     title: str = "{key}", sheet: str = "Sheet1") -> DataFrame:
-    """Write one workbook per value of ``group`` into ``folder`` and return a
-    manifest (group_key, file_name, data_rows). Rows are hash-partitioned by
-    group and sorted inside partitions; each task streams its groups' rows
-    into their files. Times are written without zone, nested values as text.
+                     title: str = "{key}", sheet: str = "Sheet1", sheet_rows: int = SHEET_ROWS) -> DataFrame:
+    """Write one workbook per value of ``group`` into ``folder`` and return a manifest (group_key,
+    file_name, data_rows). A group of more than ``sheet_rows`` rows continues in further files, each
+    written by its own task. ``folder`` is on any store that all executors reach. Times are written
+    without zone, nested values as text.
     """
-    flat = df.select(*[flat_value(qcol(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
-    flat = flat.select(*[F.col(f.name).cast("string").alias(f.name)
-                         if isinstance(f.dataType, (T.TimestampNTZType, T.DateType)) else F.col(f.name)
-                         for f in flat.schema.fields])
-    columns = flat.columns
-    arranged = flat.repartition(qcol(group)).sortWithinPartitions(qcol(group), *[qcol(c) for c in order])
-    target = folder.rstrip("/")
-
-    def write(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.makedirs(target, exist_ok=True)
-        current, writer, rows, name = None, None, 0, None
-        done = []
-        for batch in batches:
-            for key, part in batch.groupby(group, sort=False, dropna=False):
-                if writer is None or key != current:
-                    if writer is not None:
-                        writer.close()
-                        done.append((str(current), name, rows))
-                    current, rows = key, 0
-                    name = file_title(title.format(key=key)) + ".xlsx"
-                    writer = WorkbookWriter(os.path.join(target, name), [sheet])
-                    writer.start_sheet()
-                    writer.write_row(columns)
-                for values in part[columns].itertuples(index=False, name=None):
-                    writer.write_row([None if (isinstance(v, float) and pd.isna(v)) or v is pd.NaT
-                                      else v for v in values])
-                    rows += 1
-        if writer is not None:
-            writer.close()
-            done.append((str(current), name, rows))
-        yield pd.DataFrame(done, columns=["group_key", "file_name", "data_rows"])
-
-    return arranged.mapInPandas(write, MANIFEST_SCHEMA)
+    placed = with_positions(df, [qcol(group).asc_nulls_first(), *[qcol(c).asc_nulls_first() for c in order]], "__row")
+    starts = placed.groupBy(qcol(group).alias("__key")).agg(F.min("__row").alias("__first"))
+    columns = []
+    for field in df.schema.fields:
+        flat = flat_value(qcol(field.name), field.dataType)
+        as_text = isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType, T.DateType))
+        columns.append((flat.cast("string") if as_text else flat).alias(field.name))
+    number = F.floor((F.col("__row") - F.col("__first")) / sheet_rows).cast("int")
+    numbered = placed.join(starts, qcol(group).eqNullSafe(F.col("__key"))).withColumn("__file", number)
+    arranged = numbered.repartition("__key", "__file").sortWithinPartitions("__key", "__file", "__row").select(
+        F.col("__key").cast("string").alias("__key"), "__file", *columns)
+    header = df.columns
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = open_folder(folder.rstrip("/"))
+        store.create_dir(base, recursive=True)
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        for (key, file_number), own in groupby(rows, key=lambda row: row[:2]):
+            name, written = workbook_name(title.format(key=key), file_number), 0
+            # The file gets its name once it is whole, so a lost task leaves no broken workbook under it.
+            unfinished = f"{base}/_{uuid.uuid4().hex}"
+            with store.open_output_stream(unfinished) as out:
+                writer = WorkbookWriter(out, [sheet])
+                writer.start_sheet()
+                writer.write_row(header)
+                for row in own:
+                    writer.write_row(row[2:])
+                    written += 1
+                writer.close()
+            store.move(unfinished, f"{base}/{name}")
+            yield pa.RecordBatch.from_pylist([{"group_key": key, "file_name": name, "data_rows": written}], MANIFEST)
+
+    return arranged.mapInArrow(write, "group_key string, file_name string, data_rows long")

@@ -38,7 +38,9 @@ def mime_type(name: Column) -> Column:
 
 
 def file_nodes(listing: DataFrame) -> DataFrame:
-    """Every listed key and implied folder as one node per (connector, path)."""
+    """Every listed key and every implied folder of each connector as a node.
+
+    Object stores allow a file and a folder of the same path; these are two nodes."""
     key = F.col("path")
     is_folder_key = key.endswith("/")
     trimmed = F.regexp_replace(key, "/+$", "")
@@ -52,13 +54,11 @@ def file_nodes(listing: DataFrame) -> DataFrame:
         "connector_id",
         F.array_join(F.slice("segs", 1, F.col("k")), "/").alias("path"),
         F.col("k").cast("int").alias("depth"),
-        listed.alias("listed"),
-        F.when(listed, ~F.col("folder_key")).alias("listed_file"),
+        (listed & ~F.col("folder_key")).alias("is_file"),
         F.when(listed, F.col("size_bytes")).alias("size_bytes"),
         F.when(listed, F.col("modified_at")).alias("modified_at"))
-    merged = nodes.groupBy("connector_id", "path").agg(
+    merged = nodes.groupBy("connector_id", "path", "is_file").agg(
         F.max("depth").alias("depth"),
-        F.coalesce(F.max("listed_file"), F.lit(False)).alias("is_file"),
         F.max("size_bytes").alias("size_bytes"),
         F.max("modified_at").alias("modified_at"))
     name = F.regexp_extract(F.col("path"), r"([^/]*)$", 1)

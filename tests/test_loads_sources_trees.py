@@ -171,28 +171,30 @@ def test_file_tree_paths_and_ids(spark):
     assert (roll["folder"]["files"], roll["folder"]["bytes"]) == (1, 7)
 
 
+def test_file_and_folder_of_the_same_name_are_both_kept(spark):
+    listing = spark.createDataFrame([("a", 1, 5), ("a/b.csv", 1, 7)], "path string, connector_id bigint, size_bytes bigint") \
+        .withColumn("modified_at", F.lit(None).cast("timestamp"))
+    nodes = filetree.file_nodes(listing)
+    assert sorted((r["path"], r["node_type"], r["size_bytes"]) for r in nodes.collect()) == \
+        [("a", "directory", None), ("a", "file", 5), ("a/b.csv", "file", 7)]
+    assert [tuple(r) for r in filetree.folder_rollup(nodes).collect()] == [(1, "a", 1, 7, 0, 2)]
+
+
 def test_folder_rollup_matches_brute_force(spark, sf001):
     got = {(r["connector_id"], r["folder_path"]): (r["files"], r["bytes"], r["subfolders"], r["max_depth"])
            for r in metadata.folder_size_rollup(spark, sf001).collect()}
-    nodes = {}
+    files_of, folders = [], set()
     for r in spark.read.parquet(files.table_path(sf001, "file_objects")).collect():
-        segs = r["path"].rstrip("/").split("/")
-        for k in range(1, len(segs)):
-            nodes.setdefault((r["connector_id"], "/".join(segs[:k])), "directory")
-        key = (r["connector_id"], "/".join(segs))
-        if r["path"].endswith("/"):
-            nodes.setdefault(key, "directory")
-        else:
-            nodes[key] = ("file", r["size_bytes"] or 0)
+        parts = r["path"].split("/")
+        folders |= {(r["connector_id"], "/".join(parts[:k])) for k in range(1, len(parts))}
+        if parts[-1]:
+            files_of.append((r["connector_id"], r["path"], r["size_bytes"] or 0))
     want = {}
-    for (cid, path), kind in nodes.items():
-        if kind != "directory":
-            continue
-        below = [(p, k) for (c, p), k in nodes.items() if c == cid and p.startswith(path + "/")]
-        files_below = [k for _, k in below if k != "directory"]
-        want[(cid, path)] = (len(files_below), sum(k[1] for k in files_below),
-                             sum(1 for _, k in below if k == "directory"),
-                             max((p.count("/") + 1 for p, _ in below), default=None))
+    for cid, folder in folders:
+        sizes = [(p, n) for c, p, n in files_of if c == cid and p.startswith(folder + "/")]
+        inner = [p for c, p in folders if c == cid and p.startswith(folder + "/")]
+        want[(cid, folder)] = (len(sizes), sum(n for _, n in sizes), len(inner),
+                               max((p.count("/") + 1 for p in [*inner, *(p for p, _ in sizes)]), default=None))
     assert got == want
 
 
