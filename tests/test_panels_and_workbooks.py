@@ -1,17 +1,23 @@
-"""Horizontal charts of saved panels, workbooks on any folder, and patterns judged by the matching engine."""
+"""Horizontal charts of saved panels, workbooks on any folder, warehouse saves, and patterns judged by the matching engine."""
 
 from __future__ import annotations
 
 import json
 import os
+import uuid
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellsmith.operators.catalog import search
 from cellsmith.operators.charts import color_domain, horizontal_bars
 from cellsmith.operators.conditions import apply_filters
 from cellsmith.operators.exports import export_workbooks, workbook_name
+from cellsmith.operators.loads import MissingRequiredColumn
+from cellsmith.operators.warehouse_saves import save_frames
 from cellsmith.plans import panels
+from cellsmith.sources.jdbc import quoted_name, read_jdbc_table
 from cellsmith.sources.workbooks import sheet_rows
 
 
@@ -98,3 +104,26 @@ def test_catalog_search_takes_text_literally(spark):
 def test_color_positions_follow_code_points(spark):
     df = spark.createDataFrame([("b",), ("Z",), (None,), ("é",), ("b",)], "c string")
     assert [r["color_key"] for r in color_domain(df, "c").orderBy("position").collect()] == ["Unnamed", "Z", "b", "é"]
+
+
+def test_warehouse_save_refuses_whole_frames_and_empties_on_overwrite(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    driver = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    table = quoted_name("ops", "uploads")
+    target = T.StructType([T.StructField("id", T.LongType(), False), T.StructField("amount", T.DoubleType())])
+    rows = spark.createDataFrame(
+        [("a", None, 1, "1.5"), ("a", None, 2, None), ("a", "s", 3, "7"), ("a", "s", 4, "1,000"), ("b", None, 5, "2e1")],
+        "file string, sheet string, id bigint, amount string")
+
+    def save(df, mode="append", **options):
+        receipts = save_frames(df, url, table, target, ["file", "sheet"], mode, properties=driver, **options).collect()
+        stored = read_jdbc_table(spark, url, table, properties=driver).collect()
+        return {(r["file"], r["sheet"]): (r["rows_written"], r["error"] is None) for r in receipts}, sorted(map(tuple, stored))
+
+    assert save(rows.limit(0), "overwrite") == ({}, [])
+    assert save(rows, alignment="strict") == (
+        {("a", None): (2, True), ("a", "s"): (0, False), ("b", None): (1, True)}, [(1, 1.5), (2, None), (5, 20.0)])
+    assert save(rows.where("id = 4"), "overwrite", alignment="lenient") == ({("a", "s"): (1, True)}, [(4, None)])
+    with pytest.raises(MissingRequiredColumn):
+        save(rows.drop("id"), "overwrite")
+    assert save(rows.limit(0), "overwrite") == ({}, [])
