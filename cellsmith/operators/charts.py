@@ -15,7 +15,6 @@ from typing import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cellsmith.operators.conditions import qcol
 from cellsmith.operators.views import with_positions
