@@ -2,9 +2,9 @@
 
 Every element's subtree has a hash. Subtrees that recur on many pages of one host
 are that site's template: Spark counts them per host, and the extraction leaves
-them out. Elements that name their own purpose (navigation, forms, adverts,
-comments and the like) go as well, also on hosts with few pages. An article
-element marks the main text; what stands outside it goes where a page has one.
+them out, inside articles too. Elements that name their own purpose (navigation,
+forms, adverts, comments and the like) go as well, also on hosts with few pages.
+Articles that hold most of what is left are the main text, and the rest of the page goes.
 """
 
 from __future__ import annotations
@@ -19,12 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellsmith.llm.tables import free_name
+from cellsmith.session import stable
 
-#: A subtree is template from so many pages of its host on, and from this share of them.
+#: A subtree is template from so many pages of its host on, and from this share of them. Pages of one text count once.
 TEMPLATE_PAGES = 5
 TEMPLATE_SHARE = 0.1
 #: A subtree with more of its page's text than this is content, however often it recurs.
 CONTENT_SHARE = 0.5
+#: Articles with at least this share of the text outside navigation stand for their page.
+ARTICLE_SHARE = 0.5
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements inside a line of text; all others start a new block.
@@ -87,7 +90,7 @@ class TreeBuilder(HTMLParser):
 
 
 def tree(html: str | None) -> Element:
-    """The element tree of a page, with a hash and a text size for every subtree."""
+    """The element tree of a page, with a hash for every subtree and the size of its text outside navigation."""
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
@@ -105,6 +108,8 @@ def tree(html: str | None) -> Element:
                 element.size += sum(map(len, words))
         key = " ".join(parts).encode("utf-8", "replace")
         element.hash = crc32(key) << 31 | crc32(key, 0x5EED) >> 1
+        if _removed(element, True):
+            element.size = 0
     return builder.root
 
 
@@ -113,72 +118,88 @@ def _removed(element: Element, in_article: bool) -> bool:
             or (element.beside and element.tag not in ("html", "body", "article", "main")))
 
 
-def subtree_hashes(html: str | None) -> list[int]:
-    """Hashes of the page's block subtrees that could be template."""
+def subtree_hashes(html: str | None) -> tuple[list[int], int]:
+    """Hashes of the page's block subtrees that could be template, and one of its main text with them."""
     root = tree(html)
     found, rest = set(), [root]
     while rest:
         element = rest.pop()
-        if element.tag in NOT_TEXT or element.tag in ("article", "main"):
+        if not element.size:
             continue
-        if element.tag not in INLINE and 0 < element.size <= CONTENT_SHARE * root.size:
+        if element.tag not in INLINE and element.size <= CONTENT_SHARE * root.size:
             found.add(element.hash)
         rest.extend(child for child in element.children if isinstance(child, Element))
-    return sorted(found)
+    text = "\n".join(_main_lines(root, frozenset())).encode("utf-8", "replace")
+    return sorted(found), crc32(text) << 31 | crc32(text, 0x5EED) >> 1
 
 
-def _articles(root: Element) -> list[Element]:
-    """The outermost article elements, else main elements, that aren't part of something removed."""
+def _outermost(root: Element, wanted: str, template: frozenset[int]) -> list[Element]:
+    """The outermost elements of a kind that aren't part of something removed."""
+    found, rest = [], [root]
+    while rest:
+        element = rest.pop()
+        if element.hash in template:
+            continue
+        if element.tag == wanted and element.size:
+            found.append(element)
+        elif not _removed(element, False):
+            rest.extend(child for child in reversed(element.children) if isinstance(child, Element))
+    return found
+
+
+def _lines(starts: list[Element], template: frozenset[int]) -> list[str]:
+    """The text of some elements without removed parts: one line per block."""
+    blocks: list[list[str]] = [[]]
+    rest: list[tuple[Element | str | None, bool]] = [(start, False) for start in reversed(starts)]
+    while rest:
+        item, in_article = rest.pop()
+        if item is None:
+            blocks.append([])
+        elif isinstance(item, str):
+            blocks[-1].append(item)
+        elif not (_removed(item, in_article) or item.hash in template):
+            if item.tag == "br":
+                blocks[-1].append(" ")
+            edge = [] if item.tag in INLINE else [None]
+            inside = in_article or item.tag in ("article", "main")
+            rest += [(part, inside) for part in (*edge, *reversed(item.children), *edge)]
+    lines = (" ".join("".join(block).split()) for block in blocks)
+    return [line for line in lines if line]
+
+
+def _main_lines(root: Element, template: frozenset[int]) -> list[str]:
+    """The lines of the articles, else of the main elements, that hold most of the page's text; else all lines."""
+    whole = _lines([root], template)
     for wanted in ("article", "main"):
-        found, rest = [], [root]
-        while rest:
-            element = rest.pop()
-            if element.tag == wanted and element.size:
-                found.append(element)
-            elif not _removed(element, False):
-                rest.extend(child for child in reversed(element.children) if isinstance(child, Element))
-        if found:
-            return found
-    return [root]
+        lines = _lines(_outermost(root, wanted, template), template)
+        if lines and sum(map(len, lines)) >= ARTICLE_SHARE * sum(map(len, whole)):
+            return lines
+    return whole
 
 
 def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
     """The main text: one line per block, white space within a block as one space."""
-    blocks: list[list[str]] = [[]]
-    for start in _articles(tree(html)):
-        in_article = start.tag != "html"
-        rest: list[Element | str | None] = [start]
-        while rest:
-            item = rest.pop()
-            if item is None:
-                blocks.append([])
-            elif isinstance(item, str):
-                blocks[-1].append(item)
-            elif item is start or not (_removed(item, in_article) or (not in_article and item.hash in template)):
-                if item.tag == "br":
-                    blocks[-1].append(" ")
-                edge = [] if item.tag in INLINE else [None]
-                rest += [*edge, *reversed(item.children), *edge]
-    lines = (" ".join("".join(block).split()) for block in blocks)
-    return "\n".join(line for line in lines if line)
+    return "\n".join(_main_lines(tree(html), template))
 
 
 def template_subtrees(pages: DataFrame) -> DataFrame:
     """For each page with template subtrees: page_key, page_check and their hashes.
 
     pages: page_key, page_check, host, html. A host's pages are counted in parts
-    that Spark adds up, so a host of any size is no burden to one task.
+    that Spark adds up, so a host of any size is no burden to one task. Pages with
+    the same main text count once: what only copies of one page share is its content.
     """
-    def hashes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def hashes(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.Series([subtree_hashes(html) for html in batch])
+            yield pd.DataFrame([subtree_hashes(html) for html in batch], columns=["hashes", "content"])
 
-    listed = pages.select("page_key", "page_check", "host", F.pandas_udf(
-        hashes, "array<long>", F.PandasUDFType.SCALAR_ITER)("html").alias("hashes"))
+    # Hosts are compared by their hashes, and the parsed pages are stored, as three counts and joins read them.
+    listed = stable(pages.select("page_key", "page_check", F.xxhash64("host").alias("host"), F.pandas_udf(
+        hashes, "hashes array<long>, content long", F.PandasUDFType.SCALAR_ITER)("html").alias("found")), "subtrees")
     # Every page also counts once under null, which gives the number of its host's pages.
-    each = listed.select("page_key", "page_check", "host", F.explode(
-        F.concat("hashes", F.array(F.lit(None).cast("long")))).alias("hash"))
-    counts = each.groupBy("host", "hash").count()
+    each = listed.select("page_key", "page_check", "host", F.col("found.content").alias("content"), F.explode(
+        F.concat("found.hashes", F.array(F.lit(None).cast("long")))).alias("hash"))
+    counts = each.groupBy("host", "hash").agg(F.count_distinct("content").alias("count"))
     hosts = counts.where("hash is null").select("host", F.col("count").alias("host_pages"))
     template = counts.where(F.col("hash").isNotNull() & (F.col("count") >= TEMPLATE_PAGES)).join(hosts, "host").where(
         F.col("count") >= TEMPLATE_SHARE * F.col("host_pages")).select("host", "hash")

@@ -177,3 +177,17 @@ def test_page_text(spark):
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
     found = {row.page_id: row.text for row in page_text.extract(frame).collect()}
     assert found == {**{i: f"Story {i} goes on here\nSecond {i}" for i in range(6)}, 9: "", 10: "Top\nA <b> c"}
+
+
+def test_page_text_drops_what_recurs_inside_articles(spark):
+    # Made-up pages: six stories with one hint each, five copies of one story, and a story beside teasers.
+    hint = "<div><p>Our editors pick a story every day.</div>"
+    pages = [(i, f"http://a.example.com/{i}", f"<article><p>{made_up_text(i, 20)}</p>{hint}</article>") for i in range(6)]
+    pages += [(i, f"http://b.example.com/{i}", f"<script>page({i})</script><article><p>{made_up_text(20, 9)}<p>"
+               f"{made_up_text(21, 9)}<p>{made_up_text(22, 9)}</article>") for i in range(10, 15)]
+    pages += [(20, "http://c.example.com", f"<div><p>{made_up_text(30, 50)}</div><article>Read this</article>")]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = {row.page_id: row.text for row in page_text.extract(frame).collect()}
+    copied = "\n".join(made_up_text(seed, 9) for seed in (20, 21, 22))
+    assert found == {**{i: made_up_text(i, 20) for i in range(6)}, **{i: copied for i in range(10, 15)},
+                     20: f"{made_up_text(30, 50)}\nRead this"}
