@@ -148,7 +148,11 @@ def _find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The wanted stretches of each text; a task cuts equal texts once."""
+    seen: set[bytes] = set()
     for batch in batches:
+        batch = batch[~batch["key"].duplicated() & [key not in seen for key in batch["key"]]]
+        seen.update(batch["key"])
         rows = [(shard, split, anchor, content, text[first:last + LENGTH])
                 for text, wanted in zip((t.encode("utf-8", "replace") for t in batch["text"]), batch["wanted"], strict=True)
                 for first, last, anchor, content, shard, split in map(dict.values, wanted)]
@@ -157,7 +161,6 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _sort_shard(shard: pd.DataFrame) -> pd.DataFrame:
     """Repeated starts of each stretch as runs; those of split anchors also get hashes of all their starts."""
-    shard = shard.drop_duplicates(["anchor", "content"])
     found = []
     for anchor, content, split, data, flags in zip(shard["anchor"], shard["content"], shard["split"], shard["bytes"],
                                                    repeated_starts(list(shard["bytes"])), strict=True):
@@ -195,8 +198,10 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         "anchor", F.pmod("content", pieces)), F.lit(shards)).alias("shard"), (pieces > 1).alias("split"))
     wanted = dealt.groupBy("key").agg(F.collect_list(F.struct(
         "first", "last", "anchor", "content", "shard", "split")).alias("wanted"))
-    cut = texts.join(wanted, "key").select("text", "wanted").mapInPandas(
-        _cut, "shard long, split boolean, anchor long, content long, bytes binary")
+    # Tasks that hold copies of one text cut the same stretches; Spark drops these before a shard is in memory.
+    cut = texts.join(wanted, "key").select("key", "text", "wanted").mapInPandas(
+        _cut, "shard long, split boolean, anchor long, content long, bytes binary").repartition("shard").dropDuplicates(
+        ["shard", "anchor", "content"])
     sorted_ = stable(cut.groupBy("shard").applyInPandas(
         _sort_shard,
         "anchor long, content long, froms array<long>, tos array<long>, hashes binary"), "suffixes")

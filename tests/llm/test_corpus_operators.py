@@ -191,3 +191,14 @@ def test_page_text_drops_what_recurs_inside_articles(spark):
     copied = "\n".join(made_up_text(seed, 9) for seed in (20, 21, 22))
     assert found == {**{i: made_up_text(i, 20) for i in range(6)}, **{i: copied for i in range(10, 15)},
                      20: f"{made_up_text(30, 50)}\nRead this"}
+
+
+def test_each_stretch_is_sorted_once(odd_docs, monkeypatch):
+    sort_shard = repeats._sort_shard
+
+    def sort_once(shard):
+        assert not shard.duplicated(["anchor", "content"]).any()
+        return sort_shard(shard)
+
+    monkeypatch.setattr(repeats, "_sort_shard", sort_once)
+    assert repeats.remove_repeats(odd_docs.union(odd_docs)).where("n_removed > 0").count() > 0
