@@ -142,11 +142,15 @@ def predicted(spark: SparkSession, model: LanguageModel, text: Column) -> Column
 
 
 def known_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without the texts that are in no language; fitted on their own ``lang`` labels."""
+    """``docs`` without the texts that are in no language; fitted on their own ``lang`` labels.
+
+    Texts without a letter go, and those that the model can't tell between two
+    languages. Where no text has a label, all texts with a letter stay.
+    """
     column = free_name(docs, "predicted")
     model = fit(docs)
     marked = docs.withColumn(column, predicted(docs.sparkSession, model, F.col("text")))
-    return marked.where(F.col(column)["lang_pred"] != UNKNOWN).drop(column)
+    return marked.where(~F.col(column)["ambiguous"]).drop(column)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -202,3 +202,9 @@ def test_each_stretch_is_sorted_once(odd_docs, monkeypatch):
 
     monkeypatch.setattr(repeats, "_sort_shard", sort_once)
     assert repeats.remove_repeats(odd_docs.union(odd_docs)).where("n_removed > 0").count() > 0
+
+
+def test_texts_stay_without_language_labels(spark):
+    rows = [(1, "A clean text in plain words.", None), (2, "12 %", None), (3, None, None), (4, "Ein sauberer Text.", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(row.doc_id for row in language.known_language(docs).collect()) == [1, 4]
