@@ -28,7 +28,7 @@ CHART_SPEC = (
 #: What a chart groups by; charts that agree in these share their groups.
 GROUPING = ("category_field", "color_field", "facet_field", "bin_field", "bin_type", "bin_value")
 DEFAULT_BINS = 10
-KEY_TYPE = "struct<number: int, category: string, color_key: string, facet: string, bin_start: double>"
+KEY_TYPE = "struct<number: int, category: string, color_key: string, facet: string>"
 BIN = "struct<number: int, mult: double, exp: int, width: double, last: long, fixed: boolean>"
 
 
@@ -86,27 +86,23 @@ def _bin_start(value: Column, bins: Column) -> Column:
     return F.when(bins["mult"].isNull(), value).otherwise(_scaled(place, bins["mult"], bins["exp"]))
 
 
-KEY = ("number", "category", "color_key", "facet", "bin_start")
-
-
-def _key(number: Column, category: Column | None = None, color: Column | None = None, facet: Column | None = None,
-         start: Column | None = None) -> Column:
-    parts = zip(KEY, ("int", "string", "string", "string", "double"), (number, category, color, facet, start), strict=True)
-    return F.struct(*[(F.lit(None) if part is None else part).cast(kind).alias(name) for name, kind, part in parts])
+KEY = ("number", "category", "color_key", "facet")
 
 
 def _group_sums(source: DataFrame, groupings: list[tuple[int, Row]], measured: list[str]) -> DataFrame:
     """Rows and sums of the measured columns per key of each grouping."""
     grouped = sorted({name for _, row in groupings for name in row[:3] if name is not None})
-    short = {name: f"g{at}" for at, name in enumerate(grouped)}
-    finest = source.groupBy(*[qcol(name).alias(column) for name, column in short.items()]).agg(
+    places = {name: at for at, name in enumerate(grouped)}
+    finest = source.groupBy(*[qcol(name).cast("string").alias(f"g{at}") for at, name in enumerate(grouped)]).agg(
         F.count(F.lit(1)).alias("rows"), *[F.sum(_number(source, name)).alias(f"m{at}") for at, name in enumerate(measured)])
+    named = finest.select("*", *[color_key(F.col(f"g{at}")).alias(f"c{at}") for at in range(len(grouped))])
+    # As SQL text, because a column object per part of hundreds of keys takes seconds to build.
     keys = []
     for number, row in groupings:
-        category, color, facet = (None if name is None else F.col(short[name]) for name in row[:3])
-        keys.append(_key(F.lit(number), category, None if color is None else color_key(color), facet))
+        parts = ["CAST(NULL AS string)" if name is None else f"{kind}{places[name]}" for kind, name in zip("gcg", row[:3], strict=True)]
+        keys.append(f"named_struct('number', {number}, {', '.join(f'{name!r}, {part}' for name, part in zip(KEY[1:], parts, strict=True))})")
     sums = [F.coalesce(F.sum(f"m{at}").cast("double"), F.lit(0.0)).alias(f"s{at}") for at in range(len(measured))]
-    return (finest.withColumn("key", F.explode(F.array(*keys)) if keys else F.lit(None).cast(KEY_TYPE)).where("key IS NOT NULL")
+    return (named.withColumn("key", F.explode(F.expr(f"CAST(array({', '.join(keys)}) AS array<{KEY_TYPE}>)")))
             .groupBy(*[F.col(f"key.{name}").alias(name) for name in KEY]).agg(F.sum("rows").cast("double").alias("rows"), *sums))
 
 
@@ -118,8 +114,8 @@ def _bin_counts(source: DataFrame, histograms: dict[str, list[dict]]) -> DataFra
                .groupBy("field", "value").agg(F.count(F.lit(1)).alias("rows")))
     # One literal holds all bins, so the plan doesn't grow with the histograms.
     all_bins = F.from_json(F.lit(json.dumps([histograms[name] for name in fields])), f"array<array<{BIN}>>")
-    keys = F.transform(all_bins[F.col("field")], lambda each: _key(each["number"], start=_bin_start(F.col("value"), each)))
-    return (counted.select(F.explode(keys).alias("key"), "rows").groupBy(*[F.col(f"key.{name}").alias(name) for name in KEY])
+    bins = counted.select(F.explode(all_bins[F.col("field")]).alias("bins"), "value", "rows")
+    return (bins.groupBy("bins.number", _bin_start(F.col("value"), F.col("bins")).alias("bin_start"))
             .agg(F.sum("rows").cast("double").alias("rows")))
 
 
@@ -164,8 +160,8 @@ def draw_charts(source: DataFrame, charts: DataFrame) -> DataFrame:
             if bins:
                 histograms.setdefault(row.bin_field, []).append(bins)
     sums = _group_sums(source, [(number, row) for number, row in enumerate(groupings) if row.bin_field is None], measured)
-    if histograms:
-        sums = sums.unionByName(_bin_counts(source, histograms), allowMissingColumns=True)
+    bins = _bin_counts(source, histograms) if histograms else source.sparkSession.createDataFrame([], "number int, bin_start double")
+    sums = sums.unionByName(bins, allowMissingColumns=True)
 
     spark = source.sparkSession
     kinds = [charts.schema[name].dataType.simpleString() for name in GROUPING]
