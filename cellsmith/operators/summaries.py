@@ -177,10 +177,11 @@ def approx_median(df: DataFrame, group_by: list[str], column: str,
 
 
 def exact_quantiles(df: DataFrame, group_by: list[str], column: str,
-                    probs: dict[str, float]) -> DataFrame:
+                    probs: dict[str, float], times: str | None = None) -> DataFrame:
     """Exact quantiles per group with linear interpolation at 0-based position
     p x (n - 1) over the non-null values, one column per name in ``probs``;
-    groups without values get nulls.
+    groups without values get nulls. ``times`` names a column that says how
+    often a row's value occurs; without it, each row counts once.
 
     No group's values meet in one task: values are counted per (group, value),
     the counts are range-sorted across tasks, and each count learns its rank
@@ -192,7 +193,7 @@ def exact_quantiles(df: DataFrame, group_by: list[str], column: str,
     v = qcol(column)
     counts = (df.where(v.isNotNull())
               .groupBy(*[qcol(g) for g in keys], v.alias("__v"))
-              .agg(F.count(F.lit(1)).alias("__c")))
+              .agg((F.sum(qcol(times)) if times else F.count(F.lit(1))).alias("__c")))
     order = [*[qcol(g).asc_nulls_first() for g in keys], F.col("__v").asc()]
     tagged = stable(counts.orderBy(*order).withColumn("__p", F.spark_partition_id()), "quantiles")
     sums = tagged.groupBy("__p", *[qcol(g) for g in keys]).agg(F.sum("__c").alias("__s"))

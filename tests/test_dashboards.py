@@ -5,13 +5,18 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections import defaultdict
+import re
+import statistics
+from collections import Counter, defaultdict
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from cellsmith.operators.dashboards import chart_settings, draw_charts
+from cellsmith.operators.table_cells import summarize_views
 from cellsmith.plans import dashboards
+from cellsmith.plans.metadata import RUN_LOG_KINDS
 
 
 def rows_of(spark, folder, table):
@@ -118,3 +123,118 @@ def test_chart_corner_cases(spark):
                      ("5", "a", "-", "-", "2.0")]
     assert draw_charts(source.where("n > 9"), charts).count() == 0
     assert draw_charts(source, charts.where("false")).count() == 0
+
+
+KINDS = {"duration_ms": "number", "rows_returned": "number", "started_at": "date"}
+
+
+def passes(row, condition):
+    """True, False, None for unknown, or "skip" where the condition doesn't apply."""
+    name, operator, value = condition["column"], condition["operator"], condition["value"]
+    if name not in RUN_LOG_KINDS or operator == "unique":
+        return "skip"
+    cell, kind = row[name], KINDS.get(name, "string")
+    if operator in ("null", "notNull", "empty", "notEmpty"):
+        nothing = cell is None or (operator in ("empty", "notEmpty") and cell == "")
+        return nothing == (operator in ("null", "empty"))
+    if kind == "number" and operator in ("eq", "gt", "lt", "gte", "lte"):
+        try:
+            value = float(value)
+        except ValueError:
+            return "skip"
+        return None if cell is None else {"eq": cell == value, "gt": cell > value, "lt": cell < value,
+                                          "gte": cell >= value, "lte": cell <= value}[operator]
+    if kind == "date" and operator in ("before", "after", "eq"):
+        for layout in ("%Y-%m-%d", "%m/%d/%Y"):
+            try:
+                day = datetime.strptime(value, layout).date()
+            except ValueError:
+                continue
+            return None if cell is None else {"before": cell.date() < day, "after": cell.date() > day, "eq": cell.date() == day}[operator]
+        return "skip"
+    if kind == "string" and operator in ("eq", "startsWith", "endsWith"):
+        return None if cell is None else {"eq": cell == value, "startsWith": cell.startswith(value), "endsWith": cell.endswith(value)}[operator]
+    if kind == "string" and operator == "contains":
+        try:
+            return None if cell is None else re.search(value, cell) is not None
+        except re.error:
+            return False
+    return "skip"
+
+
+def kept_by(rows, filters):
+    kept = []
+    for row in rows:
+        verdict, link = True, "and"
+        for at, (passed, condition) in enumerate([(p, c) for c in filters if (p := passes(row, c)) != "skip"]):
+            if at == 0:
+                verdict = passed
+            elif link == "or":
+                verdict = True if verdict or passed else None if None in (verdict, passed) else False
+            else:
+                verdict = False if False in (verdict, passed) else None if None in (verdict, passed) else True
+            link = condition["conjunction"].strip().lower()
+        if verdict:
+            kept.append(row)
+    for condition in filters:
+        if condition["operator"] == "unique" and condition["column"] in RUN_LOG_KINDS:
+            seen = Counter(row[condition["column"]] for row in kept)
+            kept = [row for row in kept if row[condition["column"]] is not None and seen[row[condition["column"]]] == 1]
+    return kept
+
+
+def summary(rows, name, calculation):
+    """(number, text) of one calculation."""
+    cells, timed = [row[name] for row in rows], name == "started_at"
+    there = [cell for cell in cells if cell is not None]
+    counts = {"Count all": len(cells), "Count values": len(there), "Count empty": len(cells) - len(there), "Count unique values": len(set(cells))}
+    if calculation in counts:
+        return counts[calculation], None
+    if calculation.startswith("Percent"):
+        share = (len(there) if "not" in calculation else len(cells) - len(there)) / max(len(cells), 1)
+        return None, f"{100 * share:.2f}%"
+    if timed:
+        days = sorted(str(cell.date()) for cell in there)
+        texts = {"Earliest date": days[:1], "Latest date": days[-1:], "Date range": [f"{days[0]} - {days[-1]}"] if days else []}
+        return None, next(iter(texts.get(calculation, [])), None)
+    numbers = [float(cell) for cell in there if not isinstance(cell, str) or re.fullmatch(r"[+-]?\d+(\.\d+)?([eE][+-]?\d+)?", cell)]
+    if calculation == "Sum":
+        return round(math.fsum(numbers), 2), None
+    if not numbers or calculation not in ("Mean", "Median", "Mode"):
+        return None, None
+    often = Counter(numbers)
+    found = {"Mean": math.fsum(numbers) / len(numbers), "Median": statistics.median(numbers), "Mode": min(often, key=lambda n: (-often[n], n))}
+    return round(found[calculation], 2), None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_every_saved_table_is_summarised(spark, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    if not os.path.isdir(root):
+        pytest.skip("this folder of tables isn't there")
+    source = [row.asDict() for row in spark.read.parquet(f"{root}/cell_runs.parquet").select(*RUN_LOG_KINDS).collect()]
+    expected = {}
+    for row in latest(rows_of(spark, root, "view_specs")):
+        if row["cell_type"] == "table" and row["source_table"] == "cell_runs" and row["spec"].get("calculations"):
+            kept = kept_by(source, row["spec"].get("filters") or [])
+            for at, calculation in enumerate(row["spec"]["calculations"]):
+                if calculation["column"] in source[0]:
+                    expected[row["cell_id"], at] = (len(kept), *summary(kept, calculation["column"], calculation["calculation_type"]))
+    found = dashboards.saved_table_summaries(spark, root).collect()
+    assert len(found) == len(expected) > 0
+    for row in found:
+        kept, number, text = expected[row.cell_id, row.calc_index]
+        assert (row.kept_rows, row.text) == (kept, text), row
+        assert row.number == pytest.approx(number, abs=0.011 if row.calculation_type == "Mean" else 1e-6), row
+
+
+def test_views_that_keep_single_values(spark):
+    rows = [("a", 1, "x"), ("a", 2, "y"), ("b", 3, "y"), ("c", 3, "z"), (None, 4, "w"), ("d", 5, "z")]
+    table = spark.createDataFrame(rows, "k string, n long, t string")
+    once = [{"column": name, "operator": "unique"} for name in ("k", "n")]
+    views = [[], once[:1], once, once[::-1], [{"column": "n", "operator": "gt", "value": "9"}], *[[]] * 70, once[:1]]
+    calls = [(view, name, calculation) for view in (*range(5), 75) for name, calculation in (("n", "Sum"), ("t", "Count unique values"), ("t", "Count all"))]
+    wanted = spark.createDataFrame([*calls, (0, "gone", "Sum")], "view int, column_name string, calculation_type string")
+    found = {(row.view, row.column_name, row.calculation_type): row.number for row in summarize_views(table, views, wanted, table.columns).collect()}
+    results = {0: (18, 4, 6), 1: (11, 2, 3), 2: (5, 1, 1), 3: (5, 1, 1), 4: (0, 0, 0), 75: (11, 2, 3)}
+    assert found == {call: results[call[0]][at % 3] for at, call in enumerate(calls)}
