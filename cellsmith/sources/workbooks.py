@@ -177,7 +177,10 @@ def read_workbooks(spark: SparkSession, path: str, sheet: str | None = None,
                     continue
                 chosen = sheet or sheets[0]
                 rows = sheet_rows(bytes(content), chosen)
-                header = next(rows, None)
+                try:
+                    header = next(rows, None)
+                except (KeyError, ET.ParseError, ValueError, zipfile.BadZipFile):
+                    header = None  # the sheet is damaged, though the workbook isn't
                 if header is None:
                     continue
                 position = {h: i for i, h in enumerate(header) if h is not None}
