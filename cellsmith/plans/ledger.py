@@ -164,6 +164,11 @@ def save_receipt(spark: SparkSession, root: str) -> DataFrame:
     return loads.receipts(loads.prepare(df, cols, CLOCK, keep=["batch_id"]), cols)
 
 
+def currency_totals(entries: DataFrame) -> DataFrame:
+    """Entries and their exact total per currency."""
+    return entries.groupBy("currency").agg(F.count(F.lit(1)).alias("row_count"), F.sum("amount").cast("decimal(24,2)").alias("amount"))
+
+
 def save_create(spark: SparkSession, root: str) -> DataFrame:
     """Create ledger_import from the staged frame's columns and load it."""
     location = output_location(spark, "ledger_import")
