@@ -18,6 +18,7 @@ from cellsmith.operators import charts, kpi, selections, summaries
 from cellsmith.operators.conditions import apply_filters, qcol
 from cellsmith.operators.sqlcells import run_cells, run_sql
 from cellsmith.operators.views import page, sort_keys
+from cellsmith.operators.timelines import carry_last, count_recent
 from cellsmith.session import use_utc
 from cellsmith.sources.files import read_table, scan_file, table_path
 
@@ -592,33 +593,30 @@ def sql_aggregates(spark: SparkSession, root: str) -> DataFrame:
     return run_sql(spark, SQL_AGGREGATES, tables={"cell_runs": runs(spark, root)})
 
 
-# Log copies are exact, so de-duplicating the five columns used equals
-# collapsing whole rows, without shuffling the large text columns. Duration
-# ranks come from per-(notebook, duration) counts and a running sum over them,
+# Duration ranks come from per-(notebook, duration) counts and a running sum over them,
 # so a busy notebook's rows are never sorted in one task; only its distinct
 # durations are.
 SQL_WINDOWS = """
-WITH r AS (SELECT DISTINCT run_id, cell_id, notebook_id, started_at, duration_ms FROM cell_runs),
-counts AS (SELECT notebook_id, duration_ms, count(*) AS n FROM r GROUP BY notebook_id, duration_ms),
+WITH counts AS (SELECT notebook_id, duration_ms, count(*) AS n FROM r GROUP BY notebook_id, duration_ms),
 ranks AS (
   SELECT notebook_id, duration_ms,
     CAST(1 + coalesce(sum(n) OVER (PARTITION BY notebook_id ORDER BY duration_ms DESC NULLS LAST
          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS INT) AS duration_rank
   FROM counts
 )
-SELECT r.run_id, r.cell_id, r.notebook_id, r.started_at,
-  lag(r.run_id) OVER (PARTITION BY r.cell_id ORDER BY r.started_at, r.run_id) AS prev_run_id,
-  (unix_micros(r.started_at) - unix_micros(lag(r.started_at) OVER (PARTITION BY r.cell_id ORDER BY r.started_at, r.run_id))) / 1e6 AS gap_seconds,
-  count(*) OVER (PARTITION BY r.cell_id ORDER BY r.started_at
-                 RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND CURRENT ROW) AS runs_prev_24h,
-  k.duration_rank
-FROM r JOIN ranks k ON r.notebook_id = k.notebook_id AND r.duration_ms <=> k.duration_ms
+SELECT h.run_id, h.cell_id, h.notebook_id, h.started_at, h.prev.run_id AS prev_run_id,
+  (unix_micros(h.started_at) - unix_micros(h.prev.started_at)) / 1e6 AS gap_seconds, h.runs_prev_24h, k.duration_rank
+FROM h JOIN ranks k ON h.notebook_id = k.notebook_id AND h.duration_ms <=> k.duration_ms
 """
 
 
 def sql_windows(spark: SparkSession, root: str) -> DataFrame:
-    """Per-cell run history and duration rank within the notebook."""
-    return run_sql(spark, SQL_WINDOWS, tables={"cell_runs": runs(spark, root)})
+    """Per-cell run history and duration rank within the notebook. A busy cell's history is cut into days."""
+    # Log copies are exact, so de-duplicating the columns used equals
+    # collapsing whole rows, without shuffling the large text columns.
+    logged = runs(spark, root).select("run_id", "cell_id", "notebook_id", "started_at", "duration_ms").distinct()
+    before = carry_last(logged, "cell_id", "started_at", ["run_id"], F.struct("run_id", "started_at"), "prev")
+    return run_sql(spark, SQL_WINDOWS, tables={"r": logged, "h": count_recent(before, "cell_id", "started_at", "runs_prev_24h")})
 
 
 SQL_WINDOWS_SQL = """
