@@ -55,11 +55,6 @@ def lenient_double(c: Column) -> Column:
     return F.when(c.rlike(STRICT_NUMBER_RE), c.try_cast("double"))
 
 
-def lenient_decimal(c: Column, precision: int = 38, scale: int = 10) -> Column:
-    """Text to an exact decimal when it is a plain decimal, else null."""
-    return F.when(c.rlike(PLAIN_DECIMAL_RE), c.try_cast(f"decimal({precision},{scale})"))
-
-
 def decimal_half_up(c: Column, precision: int, scale: int) -> Column:
     """Text to decimal(precision, scale), rounding half away from zero; a
     value that is not a number, or does not fit, becomes null."""

@@ -11,14 +11,17 @@ holds one count per distinct value; per-group exact quantiles
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
 from typing import Iterable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellsmith.functions.formatting import percent_text
-from cellsmith.functions.parsing import layout_date, lenient_double
+from cellsmith.functions.parsing import PLAIN_DECIMAL_RE, layout_date, lenient_double
 from cellsmith.operators.conditions import qcol
 
 COUNT_ALL = "Count all"
@@ -166,6 +169,47 @@ def mode_of(df: DataFrame, group_by: list[str], column: str) -> DataFrame:
         .select(*[groups[g] for g in group_by], "mode")
 
 
+#: Digits of the parts in which long decimals are summed.
+PART_DIGITS = 18
+
+
+@F.pandas_udf(T.DoubleType())
+def _joined_parts(places: pd.Series, sums: pd.Series) -> pd.Series:
+    """The number that sums of decimal parts make up, rounded once; Spark has no decimals of more than 38 digits."""
+    def join(at: list, parts: list) -> float:
+        total = sum(int(part) * Fraction(10) ** (PART_DIGITS * int(place)) for place, part in zip(at, parts, strict=True))
+        try:
+            return float(total)
+        except OverflowError:
+            return math.copysign(math.inf, total)
+
+    return pd.Series([join(*each) for each in zip(places, sums, strict=True)], dtype="float64")
+
+
+def exact_decimal_sums(df: DataFrame, group_by: list[str], text: str, name: str = "value") -> DataFrame:
+    """Exact sum per group of plain decimals given as text, of any length. Groups without a decimal give no row.
+
+    Each number is cut into parts of PART_DIGITS digits, counted from its decimal point, and the
+    parts are summed by place. A group comes down to one sum per place."""
+    number = df.where(qcol(text).rlike(PLAIN_DECIMAL_RE)).select(
+        *[qcol(key) for key in group_by], F.when(qcol(text).startswith("-"), -1).otherwise(1).alias("__sign"),
+        F.split(F.regexp_replace(qcol(text), "^[+-]", ""), "[.]").alias("__digits"))
+    whole, part = F.col("__digits")[0], F.coalesce(F.try_element_at("__digits", F.lit(2)), F.lit(""))
+
+    def parts(digits: Column, before_point: bool) -> Column:
+        count = F.ceil(F.length(digits) / PART_DIGITS).cast("int")
+        padded = (F.lpad if before_point else F.rpad)(digits, count * PART_DIGITS, F.lit("0"))
+        return F.transform(F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>")), lambda at: F.struct(
+            (count - 1 - at if before_point else -1 - at).alias("place"),
+            F.substring(padded, at * PART_DIGITS + 1, F.lit(PART_DIGITS)).cast("decimal(18,0)").alias("part")))
+
+    keys = [qcol(key) for key in group_by]
+    summed = (number.select(*keys, "__sign", F.explode(F.concat(parts(whole, True), parts(part, False))).alias("__p"))
+              .groupBy(*keys, F.col("__p.place").alias("__place")).agg(F.sum(F.col("__p.part") * F.col("__sign")).alias("__sum")))
+    both = summed.groupBy(*keys).agg(F.collect_list(F.struct("__place", F.col("__sum").cast("string").alias("s"))).alias("__all"))
+    return both.select(*keys, _joined_parts(F.col("__all.__place"), F.col("__all.s")).alias(name))
+
+
 def approx_median(df: DataFrame, group_by: list[str], column: str,
                   accuracy: int = 1000) -> DataFrame:
     """Per group: exact n and an actual value whose rank is within n/accuracy

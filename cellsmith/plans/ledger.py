@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellsmith.functions.parsing import lenient_decimal
-from cellsmith.operators import charts, loads, profiling
+from cellsmith.operators import charts, loads, profiling, summaries
 from cellsmith.session import output_location, use_utc
 from cellsmith.sources.files import read_table
 
@@ -35,11 +34,8 @@ def target(spark: SparkSession, root: str) -> list[loads.TargetColumn]:
 
 def amount_segments(df: DataFrame) -> DataFrame:
     """Exact summed amount per currency and status key, nulls dropped."""
-    amount = lenient_decimal(F.col("amount"))
-    rows = df.where(amount.isNotNull() & F.col("currency").isNotNull())
-    summed = rows.groupBy(F.col("currency"), charts.color_key(F.col("status")).alias("color_key")) \
-        .agg(F.sum(amount).alias("exact"))
-    return summed.select("currency", "color_key", F.col("exact").cast("double").alias("value"))
+    rows = df.where(F.col("currency").isNotNull()).select("currency", charts.color_key(F.col("status")).alias("color_key"), "amount")
+    return summaries.exact_decimal_sums(rows, ["currency", "color_key"], "amount")
 
 
 def chart_stacked(spark: SparkSession, root: str) -> DataFrame:

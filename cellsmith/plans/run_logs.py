@@ -16,6 +16,7 @@ from cellsmith.functions.formatting import change_text, format_value
 from cellsmith.functions.text import redact_secrets, render_row_template, split_prompt
 from cellsmith.operators import charts, kpi, selections, summaries
 from cellsmith.operators.conditions import apply_filters, qcol
+from cellsmith.operators.specs import is_json_object
 from cellsmith.operators.sqlcells import run_cells, run_sql
 from cellsmith.operators.views import page, sort_keys
 from cellsmith.operators.timelines import carry_last, count_recent
@@ -693,14 +694,15 @@ SELECT run_id, to_date(started_at) AS day, hour(started_at) AS hour,
   char_length(query_text) AS query_chars,
   CAST((char_length(query_text) - char_length(replace(query_text, '{{', ''))) / 2 AS INT) AS placeholders,
   lower(regexp_extract(query_text, '^\\\\s*(\\\\S+)', 1)) AS first_word,
-  from_json(params, 'map<string,string>')['region'] AS param_region
+  CASE WHEN params_valid THEN from_json(params, 'map<string,string>')['region'] END AS param_region
 FROM cell_runs
 """
 
 
 def sql_scalar_functions(spark: SparkSession, root: str) -> DataFrame:
     """String, date, arithmetic and JSON functions over every run row."""
-    return run_sql(spark, SQL_SCALAR_FUNCTIONS, tables={"cell_runs": runs(spark, root)})
+    log = runs(spark, root).withColumn("params_valid", is_json_object(F.col("params")))
+    return run_sql(spark, SQL_SCALAR_FUNCTIONS, tables={"cell_runs": log})
 
 
 SQL_SCALAR_FUNCTIONS_SQL = """

@@ -98,11 +98,15 @@ def scan_file(spark: SparkSession, path: str, limit: int | None = None,
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str,
-                   schema: StructType | str | None = None, recursive: bool = False) -> DataFrame:
+                   schema: StructType | str | None = None, recursive: bool = False,
+                   multi_line: bool = True) -> DataFrame:
     """Read delimited text with a header. Without a schema every column is
     text; with one, values are parsed to its types. ``recursive`` reads files
-    in nested folders (without deriving columns from folder names)."""
-    reader = spark.read.options(**_TEXT_READ_OPTIONS).option("sep", sep)
+    in nested folders (without deriving columns from folder names).
+
+    Cells may hold line breaks unless ``multi_line`` is false. Without them a large
+    file is split over many tasks; with them one task reads each file."""
+    reader = spark.read.options(**_TEXT_READ_OPTIONS).options(sep=sep, multiLine=multi_line)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     if schema is not None:

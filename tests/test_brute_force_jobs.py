@@ -26,44 +26,39 @@ def test_kpi_texts(spark):
         assert spark.range(1).select(format_value(F.lit(value), kind, decimals)).first()[0] == expected
 
 
-def compare_py(main, base, kind):
-    if main is None or base is None:
-        return 0.0, "Error", "none"
-    diff = main - base
-    direction = "up" if diff > 0 else "down" if diff < 0 else "none"
-    if kind == "compare_value":
-        v = base
-    elif kind == "absolute_change":
-        v = diff
-    else:
-        if base == 0:
-            return 0.0, "N/A", "none"
-        v = diff / base
-        return v, (f"{abs(v) * 100:.0f}%" if (v * 100).is_integer() else f"{abs(v) * 100:.1f}%"), direction
-    return v, (f"{abs(v):.0f}" if float(v).is_integer() else f"{abs(v):.2f}"), direction
-
-
-def test_kpi_compare_matches_python(spark, sf001):
-    utc = timezone.utc
-    a = (datetime(2026, 6, 24, tzinfo=utc), datetime(2026, 7, 1, tzinfo=utc))
-    b = (datetime(2026, 6, 17, tzinfo=utc), datetime(2026, 6, 24, tzinfo=utc))
-    sums = {}
-    for r in run_logs.runs(spark, sf001).select("notebook_id", "started_at", "duration_ms").collect():
-        ts = r["started_at"].replace(tzinfo=utc)
-        for name, (lo, hi) in (("a", a), ("b", b)):
-            if lo <= ts < hi:
-                entry = sums.setdefault(r["notebook_id"], {"a": [], "b": []})
-                if r["duration_ms"] is not None:
-                    entry[name].append(r["duration_ms"])
-    got = {(r["notebook_id"], r["compare_type"]): r for r in run_logs.kpi_compare(spark, sf001).collect()}
-    assert len(got) == 3 * len(sums)
-    for nb, entry in sums.items():
-        main = sum(entry["a"]) / len(entry["a"]) if entry["a"] else None
-        base = sum(entry["b"]) / len(entry["b"]) if entry["b"] else None
-        for kind in ("compare_value", "absolute_change", "compare_percent"):
-            v, text, direction = compare_py(main, base, kind)
-            g = got[(nb, kind)]
-            assert g["value"] == pytest.approx(v) and g["formatted"] == text and g["direction"] == direction
+# Main and base values with what a card shows for its base value, the change and the change in percent.
+COMPARED = [
+    (12.0, 10.0, (10.0, "10", "up"), (2.0, "2", "up"), (0.2, "20%", "up")),
+    (7.5, 10.0, (10.0, "10", "down"), (-2.5, "2.50", "down"), (-0.25, "25%", "down")),
+    (9.0, 8.0, (8.0, "8", "up"), (1.0, "1", "up"), (0.125, "12.5%", "up")),
+    (3.25, 3.25, (3.25, "3.25", "none"), (0.0, "0", "none"), (0.0, "0%", "none")),
+    (4.0, 0.0, (0.0, "0", "up"), (4.0, "4", "up"), (0.0, "N/A", "none")),
+    (None, 1.0, *[(0.0, "Error", "none")] * 3), (1.0, None, *[(0.0, "Error", "none")] * 3),
+]
+
+
+def test_kpi_compare(spark):
+    from cellsmith.operators.kpi import compare_all
+
+    given = spark.createDataFrame([(at, *row[:2]) for at, row in enumerate(COMPARED)], "id int, main double, base double")
+    found = {(row.id, row.compare_type): (row.value, row.formatted, row.direction) for row in compare_all(given, ["id"], "main", "base").collect()}
+    assert found == {(at, kind): shown for at, row in enumerate(COMPARED)
+                     for kind, shown in zip(("compare_value", "absolute_change", "compare_percent"), row[2:], strict=True)}
+
+
+def test_kpi_weeks(spark, sf001):
+    means = {}
+    for week, first in (("main", 24), ("base", 17)):
+        start = datetime(2026, 6, first, tzinfo=timezone.utc)
+        inside = (F.col("started_at") >= F.lit(start)) & (F.col("started_at") < F.lit(start + timedelta(days=7)))
+        for row in run_logs.runs(spark, sf001).where(inside).groupBy("notebook_id").agg(F.avg("duration_ms").alias("mean")).collect():
+            means.setdefault(row.notebook_id, {})[week] = row.mean
+    rows = run_logs.kpi_compare(spark, sf001).collect()
+    assert len(rows) == 3 * len(means)
+    for row in rows:
+        main, base = (means[row.notebook_id].get(week) for week in ("main", "base"))
+        if row.compare_type == "absolute_change":
+            assert row.value == pytest.approx(0 if None in (main, base) else main - base)
 
 
 ISO = re.compile(r"^(\d{4}-\d{2}-\d{2})[Tt ](\d{2}:\d{2}:\d{2})(\.\d{1,9})?(Z|z|[+-]\d{2}(:?\d{2})?)?$")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from datetime import datetime
 
 import pytest
@@ -12,6 +13,7 @@ from cellsmith.functions import parsing
 from cellsmith.functions.formatting import format_value
 from cellsmith.functions.text import redact_secrets, render_row_template
 from cellsmith.operators import charts, kpi, profiling, summaries
+from cellsmith.operators.summaries import exact_decimal_sums
 from cellsmith.plans import run_logs, uploads
 
 
@@ -127,7 +129,32 @@ REDACTED = [
     ('{"db_password": "p q", "user": "u"}', '{"db_password": "***", "user": "u"}'),
     ("a -----BEGIN RSA PRIVATE KEY-----\nMIIE\n-----END RSA PRIVATE KEY----- b", "a -----REDACTED PRIVATE KEY----- b"),
     (None, ""), ("", ""), ("a" * 80_000, "a" * 80_000),
+    ("see a://b/c://u:p q@h, 1+x://u:p@ and 12://u:p@", "see a://b/c://***:***@h, 1+x://***:***@ and 12://u:p@"),
+    ("mail@x.org then a://b:c", "mail@x.org then a://b:c"),
+    ('"my token": "a", "token" "b", "x":"token"', '"my token": "***", "token" "b", "x":"token"'),
+    ("-----BEGIN A-----x-----END A-----y-----begin b-----", "-----REDACTED PRIVATE KEY-----y-----begin b-----"),
 ]
+# Made-up texts that ask for a closing mark again and again, and never have it.
+ENDLESS = ["a://b:", "-----BEGIN A-----", '"token token ', "token ", "x://", "token: , ", "a.", '"token":']
+
+
+def test_redaction_takes_linear_time(spark):
+    def seconds(length):
+        texts = spark.createDataFrame([(part * (length // len(part)),) for part in ENDLESS], "message string").coalesce(1).cache()
+        texts.count()
+        start = time.perf_counter()
+        texts.select(F.max(F.length(redact_secrets(F.col("message"))))).collect()
+        return time.perf_counter() - start
+
+    seconds(1000)
+    assert seconds(2_000_000) < 10 * seconds(400_000) + 1
+
+
+def test_long_decimals_count_in_full(spark):
+    rows = [("a", "12345678901234567890123456789012345"), ("a", "0.00000000000000000001"), ("b", "1000000000000000000"), ("b", "-999999999999999999.5"),
+            ("c", "1e3"), ("c", None), ("d", "-" + "9" * 60), ("d", "+" + "9" * 60), ("e", "-0.25"), ("e", "1"), (None, "007.50")]
+    found = exact_decimal_sums(spark.createDataFrame(rows, "k string, amount string"), ["k"], "amount").collect()
+    assert {row.k: row.value for row in found} == {"a": 12345678901234567890123456789012345.0, "b": 0.5, "d": 0.0, "e": 0.75, None: 7.5}
 
 
 def test_redaction(spark):

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet
 import pytest
 
+from cellsmith.sources.files import read_delimited
 from cellsmith.sources.upload_folders import load_upload_folder, parse_upload
 from cellsmith.sources.workbooks import WorkbookWriter, read_workbooks
 
@@ -67,3 +68,17 @@ def test_a_damaged_sheet_yields_no_rows(spark, uploads):
 def test_zip_without_sheets_is_refused():
     with pytest.raises(ValueError, match="no workbook"):
         list(parse_upload("x.xlsx", b"PK\x03\x04"))
+
+
+def test_large_files_are_split_unless_cells_hold_line_breaks(spark, tmp_path):
+    path = tmp_path / "large.csv"
+    path.write_text("id,name\n" + "".join(f"{number},some name\n" for number in range(20_000)))
+    limit = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "64k")
+    try:
+        whole, split = (read_delimited(spark, str(path), ",", SCHEMA, multi_line=lines) for lines in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 and split.rdd.getNumPartitions() > 3
+        assert split.count() == whole.count() == 20_000
+    finally:
+        spark.conf.set(limit, before)
