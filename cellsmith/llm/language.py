@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellsmith.llm.tables import documents, free_name
+from cellsmith.llm.tables import documents, free_name, text_parts
 
 #: Hashed trigrams; the model holds one weight for each of them and each bit.
 BUCKETS = 1 << 16
@@ -56,8 +56,9 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
         for lang, texts in batch.groupby("lang")["text"]:
-            buckets, _ = trigrams(texts.tolist())
-            counts[lang] = counts.get(lang, 0) + np.bincount(buckets, minlength=BUCKETS)
+            for part in text_parts(texts.tolist()):
+                buckets, _ = trigrams(part)
+                counts[lang] = counts.get(lang, 0) + np.bincount(buckets, minlength=BUCKETS)
     for lang, total in counts.items():
         seen = np.flatnonzero(total)
         yield pd.DataFrame({"lang": lang, "bucket": seen, "n": total[seen]})
@@ -132,11 +133,13 @@ def predicted(spark: SparkSession, model: LanguageModel, text: Column) -> Column
 
     A null text, or one without a letter, is ``und`` with score 0.
     """
-    shared = spark.sparkContext.broadcast(model)
+    # Plain arrays: executors without this package can read them.
+    shared = spark.sparkContext.broadcast(tuple(model))
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        known = LanguageModel(*shared.value)
         for batch in batches:
-            yield classify(shared.value, batch.tolist())
+            yield pd.concat([classify(known, part) for part in text_parts(batch.tolist())], ignore_index=True)
 
     return F.pandas_udf(predict, PREDICTION, F.PandasUDFType.SCALAR_ITER).asNondeterministic()(text)
 

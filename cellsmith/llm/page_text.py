@@ -10,6 +10,7 @@ Articles that hold most of what is left are the main text, and the rest of the p
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from zlib import crc32
@@ -62,10 +63,15 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self.open = [self.root]
+        self.count = Counter()
 
     def _close(self, tags: set[str], within: frozenset[str]) -> None:
+        # Most tags find nothing to close, and must not walk over all that is open to learn it.
+        if not any(self.count[tag] for tag in tags):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag in tags:
+                self.count.subtract(element.tag for element in self.open[depth:])
                 del self.open[depth:]
                 return
             if self.open[depth].tag in within:
@@ -81,6 +87,7 @@ class TreeBuilder(HTMLParser):
         self.open[-1].children.append(element)
         if tag not in VOID:
             self.open.append(element)
+            self.count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         self._close({tag}, frozenset())
@@ -148,23 +155,40 @@ def _outermost(root: Element, wanted: str, template: frozenset[int]) -> list[Ele
 
 
 def _lines(starts: list[Element], template: frozenset[int]) -> list[str]:
-    """The text of some elements without removed parts: one line per block."""
-    blocks: list[list[str]] = [[]]
-    rest: list[tuple[Element | str | None, bool]] = [(start, False) for start in reversed(starts)]
+    """The text of some elements without removed parts: one line per block.
+
+    Outside articles, whatever the site repeats goes. Inside, it goes from an article's start and end only:
+    what recurs between the article's own lines, such as the headings of a recipe, belongs to it.
+    """
+    # Each block: its text, the article that it is in (0: none), and whether the site repeats it.
+    blocks: list[tuple[list[str], int, bool]] = [([], 0, False)]
+    rest: list[tuple[Element | str | None, int, bool]] = [(start, 0, False) for start in reversed(starts)]
+    articles = 0
     while rest:
-        item, in_article = rest.pop()
+        item, article, repeated = rest.pop()
         if item is None:
-            blocks.append([])
+            blocks.append(([], article, repeated))
         elif isinstance(item, str):
-            blocks[-1].append(item)
-        elif not (_removed(item, in_article) or item.hash in template):
+            blocks[-1][0].append(item)
+        elif not (_removed(item, article > 0) or (item.hash in template and not article)):
             if item.tag == "br":
-                blocks[-1].append(" ")
-            edge = [] if item.tag in INLINE else [None]
-            inside = in_article or item.tag in ("article", "main")
-            rest += [(part, inside) for part in (*edge, *reversed(item.children), *edge)]
-    lines = (" ".join("".join(block).split()) for block in blocks)
-    return [line for line in lines if line]
+                blocks[-1][0].append(" ")
+            inside = article
+            if not article and item.tag in ("article", "main"):
+                articles += 1
+                inside = articles
+            own = repeated or item.hash in template
+            after = [] if item.tag in INLINE else [(None, article, repeated)]
+            before = [] if item.tag in INLINE else [(None, inside, own)]
+            rest += [*after, *((child, inside, own) for child in reversed(item.children)), *before]
+    lines = [(" ".join("".join(block).split()), article, repeated) for block, article, repeated in blocks]
+    lines = [line for line in lines if line[0]]
+    own_places: dict[int, list[int]] = {}
+    for at, (_, article, repeated) in enumerate(lines):
+        if not repeated:
+            own_places.setdefault(article, []).append(at)
+    return [text for at, (text, article, repeated) in enumerate(lines)
+            if not repeated or article in own_places and own_places[article][0] < at < own_places[article][-1]]
 
 
 def _main_lines(root: Element, template: frozenset[int]) -> list[str]:

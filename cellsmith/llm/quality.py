@@ -116,7 +116,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
     prior = known.agg(F.avg("quality")).first()[0]
     # Ids are chosen first, so that only the chosen texts are measured.
     good = _some(docs.select("doc_id").join(known.where("quality = 1"), "doc_id", "left_semi"))
-    mixture = _some(docs.select("doc_id").where("doc_id is not null").join(known, "doc_id", "left_anti"))
+    unlabelled = docs.select("doc_id").where("doc_id is not null").join(known, "doc_id", "left_anti")
+    mixture = _some(docs.where("doc_id is not null") if unlabelled.isEmpty() else unlabelled)
     chosen = good.withColumn("good", F.lit(True)).unionByName(mixture.withColumn("good", F.lit(False)))
     measure = F.pandas_udf(_measured, "array<double>", F.PandasUDFType.SCALAR_ITER)
     # The chosen ids are bounded by TRAINING_ROWS, so they can go to every task.
@@ -131,7 +132,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
 def scored(spark: SparkSession, model: QualityModel, text: Column) -> Column:
     """The chance from 0 to 1 that a text is good; null and empty texts get one too."""
-    shared = spark.sparkContext.broadcast(model)
+    # Plain arrays: executors without this package can read them.
+    shared = spark.sparkContext.broadcast(tuple(model))
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         edges, weights, bias = shared.value

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,3 +46,13 @@ def word_count(text: Column) -> Column:
     """Number of words, split at runs of ASCII white space."""
     trimmed = F.btrim(text, F.lit(BLANKS))
     return F.when(trimmed == "", F.lit(0)).otherwise(F.size(F.split(trimmed, BLANK_RUN))).cast("long")
+
+
+def text_parts(texts: list[str | None], chars: int = 1_000_000) -> Iterator[list[str | None]]:
+    """The texts in order, in lists that each hold about ``chars`` code points, so that a task works on little at a time."""
+    start = size = 0
+    for at, text in enumerate(texts, 1):
+        size += len(text or "")
+        if size >= chars or at == len(texts):
+            yield texts[start:at]
+            start, size = at, 0

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cellsmith.llm.id_coder import decode_ids, encode_ids
 from cellsmith.llm.tables import documents
-from cellsmith.llm.tokens import WordEncoder, distinct_words, gather, tokenizer_file
+from cellsmith.llm.tokens import WordEncoder, distinct_words, gather, tokenizer_definition, tokenizer_file
 from cellsmith.session import output_location
 
 #: Follows every document.
@@ -57,14 +57,15 @@ def write(docs: DataFrame, folder: str, tokenizer_path: str) -> None:
     Null ids come first, and rows that share an id keep one order. A null or empty
     text has the end id alone. An empty table gives an empty folder.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(WordEncoder(tokenizer_path))
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_definition(tokenizer_path))
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, np.ndarray] = {}
+        encoder = WordEncoder(shared.value)
         doc_ids, texts, size, part, number = [], [], 0, 0, 0
 
         def chunk() -> pa.RecordBatch:
-            ids, lengths = _ids_with_ends(shared.value, texts, known)
+            ids, lengths = _ids_with_ends(encoder, texts, known)
             return pa.RecordBatch.from_pylist([{
                 "part": part, "chunk": number, "doc_ids": doc_ids, "lengths": lengths.tolist(), "n_ids": len(ids),
                 "coded": encode_ids(ids)}], CHUNK)

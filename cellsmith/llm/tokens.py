@@ -20,31 +20,27 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
 
 
+def tokenizer_definition(path: str) -> str:
+    """The tokenizer as text, which the driver reads once and tasks build their encoders from."""
+    with open(path, encoding="utf-8") as file:
+        return file.read()
+
+
 class WordEncoder:
-    """A tokenizer that splits at white space, read once on the driver and built once per Python worker.
+    """A tokenizer that splits at white space, built in a task and freed with it.
 
     Such a tokenizer drops white space, so a text's ids are those of its words in order.
     """
 
-    def __init__(self, path: str):
-        with open(path, encoding="utf-8") as file:
-            self.definition = file.read()
-        self.tokenizer: Tokenizer | None = None
-
-    def __getstate__(self) -> dict:
-        return {"definition": self.definition, "tokenizer": None}
-
-    def ready(self) -> Tokenizer:
-        if self.tokenizer is None:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            self.tokenizer = Tokenizer.from_str(self.definition)
-            self.tokenizer.no_truncation()
-            self.tokenizer.no_padding()
-        return self.tokenizer
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in one array, and the number of ids of each word."""
-        tokenizer, ids = self.ready(), []
+        tokenizer, ids = self.tokenizer, []
         for at in range(0, len(words), WORD_BATCH):
             ids += [found.ids for found in tokenizer.encode_batch_fast(words[at:at + WORD_BATCH], add_special_tokens=False)]
         counts = np.fromiter(map(len, ids), np.int64, len(ids))
@@ -52,7 +48,7 @@ class WordEncoder:
 
     def pieces(self) -> np.ndarray:
         """The text of every id, by id."""
-        tokenizer = self.ready()
+        tokenizer = self.tokenizer
         table = np.full(tokenizer.get_vocab_size(with_added_tokens=True), "", dtype=object)
         for piece, number in tokenizer.get_vocab(with_added_tokens=True).items():
             table[number] = piece

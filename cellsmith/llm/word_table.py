@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellsmith.llm.tables import documents
-from cellsmith.llm.tokens import WordEncoder, distinct_words, gather, tokenizer_file
+from cellsmith.llm.tokens import WordEncoder, distinct_words, gather, tokenizer_definition, tokenizer_file
 from cellsmith.session import stable
 
 #: A shard takes whole texts until it has so many characters.
@@ -81,7 +81,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     decode to the empty text. An empty table gives no rows.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(WordEncoder(tokenizer_path))
+    shared = spark.sparkContext.broadcast(tokenizer_definition(tokenizer_path))
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shards = stable(docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id()).mapInArrow(
         _split(buckets), SHARDS), "word-shards")
@@ -89,7 +89,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def encode_words(rows: pd.DataFrame) -> pd.DataFrame:
         lists = [zstandard.decompress(words).decode("utf-8", "surrogatepass").split("\n") for words in rows["words"]]
         codes, words = pd.factorize(np.array([word for each in lists for word in each], dtype=object))
-        ids, counts = shared.value.encode(list(words))
+        ids, counts = WordEncoder(shared.value).encode(list(words))
         parts = np.split(codes, np.cumsum([len(each) for each in lists])[:-1])
         placed = [gather(ids, counts, part) for part in parts]
         return pd.DataFrame({"shard": rows["shard"], "codes": rows["codes"], "ids": [_pack(i) for i, _ in placed],
@@ -102,7 +102,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         counts = np.concatenate([np.zeros(0, np.uint32), *map(_unpack, words["counts"])]).astype(np.int64)
         order = np.argsort(codes)
         ids, counts = gather(ids, counts, order)
-        pieces = shared.value.pieces()[ids]
+        pieces = WordEncoder(shared.value).pieces()[ids]
         ends = np.cumsum(counts)
         decoded = [" ".join(pieces[a:b]) for a, b in zip((ends - counts).tolist(), ends.tolist(), strict=True)]
         found = []

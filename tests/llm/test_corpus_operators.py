@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import re
+import subprocess
+import sys
+import time
 from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cellsmith.llm import exact_dedup, id_coder, language, line_rules, near_dedup, quality, repeats, source_mix
@@ -208,3 +213,44 @@ def test_texts_stay_without_language_labels(spark):
     rows = [(1, "A clean text in plain words.", None), (2, "12 %", None), (3, None, None), (4, "Ein sauberer Text.", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert sorted(row.doc_id for row in language.known_language(docs).collect()) == [1, 4]
+
+
+def test_headings_that_recur_inside_articles_stay(spark):
+    # Made-up recipes: the headings are the same on every page, and so is the closing line.
+    pages = [(i, f"http://r.example.com/{i}", f"<article><h1>{made_up_text(i, 3)}</h1><h2>Ingredients</h2><p>{made_up_text(i + 50, 30)}</p>"
+              f"<h2>Method</h2><p>{made_up_text(i + 90, 30)}</p><p>Print this page</p></article>") for i in range(8)]
+    found = page_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {row.page_id: row.text for row in found} == {
+        i: "\n".join([made_up_text(i, 3), "Ingredients", made_up_text(i + 50, 30), "Method", made_up_text(i + 90, 30)]) for i in range(8)}
+
+
+def test_unclosed_and_stray_tags_take_linear_time():
+    start = time.perf_counter()
+    assert page_text.main_text("<b>" * 50_000 + "</i>" * 50_000 + "word") == "word"
+    assert time.perf_counter() - start < 10
+
+
+def test_quality_where_all_texts_are_labelled(spark):
+    docs = spark.createDataFrame([(i, made_up_text(i, 60) if i % 2 else "BUY | NOW | $$$ " * 20) for i in range(80)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) AS quality")
+    scores = docs.select("doc_id", quality.scored(spark, quality.fit(docs, labels), F.col("text")).alias("score")).collect()
+    assert min(row.score for row in scores if row.doc_id % 2) > max(row.score for row in scores if not row.doc_id % 2)
+
+
+def test_executors_need_no_copy_of_the_package(sf001, tmp_path):
+    """All jobs that send a model or a tokenizer to tasks, from a folder without the package."""
+    package = os.path.dirname(os.path.dirname(os.path.dirname(language.__file__)))
+    (tmp_path / "job.py").write_text(f"""
+import sys
+from pyspark.sql import SparkSession
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config(
+    "spark.sql.warehouse.dir", {str(tmp_path / "warehouse")!r}).config("spark.sql.shuffle.partitions", "2").getOrCreate()
+sys.path.insert(0, {package!r})
+from cellsmith.llm import language, quality, token_files, word_table
+docs = {os.path.join(os.path.dirname(sf001), "sf0.001")!r}
+for job in (language.document_languages, quality.document_quality, word_table.document_tokens, token_files.document_token_files):
+    assert job(spark, docs).collect()
+""")
+    plain = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "job.py"], cwd=tmp_path, env=plain, capture_output=True, text=True, check=False)
+    assert done.returncode == 0, done.stderr[-2000:]
