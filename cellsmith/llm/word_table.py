@@ -43,6 +43,11 @@ def _unpack(data: bytes) -> np.ndarray:
 def _shard(number: int, ids: list, texts: list, buckets: int) -> Iterator[dict]:
     """One row with the texts as codes, and one for each bucket with some of the distinct words."""
     codes, words, lengths = distinct_words(texts)
+    # Frequent words get small codes, which pack better.
+    by_frequency = np.argsort(-np.bincount(codes, minlength=len(words)), kind="stable")
+    place = np.empty(len(words), np.int64)
+    place[by_frequency] = np.arange(len(words))
+    codes, words = place[codes], words[by_frequency]
     yield {"shard": number, "bucket": None, "doc_ids": ids, "lengths": _pack(lengths), "codes": _pack(codes), "words": None}
     hashed = pd.util.hash_array(words, categorize=False) % np.uint64(buckets) if len(words) else np.zeros(0, np.uint64)
     order = np.argsort(hashed, kind="stable")
@@ -50,7 +55,7 @@ def _shard(number: int, ids: list, texts: list, buckets: int) -> Iterator[dict]:
         if len(part):
             text = "\n".join(words[part]).encode("utf-8", "surrogatepass")
             yield {"shard": number, "bucket": int(hashed[part[0]]), "doc_ids": None, "lengths": None,
-                   "codes": _pack(part), "words": zstandard.compress(text, 3)}
+                   "codes": _pack(np.diff(part, prepend=0)), "words": zstandard.compress(text, 3)}
 
 
 def _split(buckets: int):
@@ -97,7 +102,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def put_in_place(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         # Words arrive in parts; a stable sort by code brings their ids into the shard's order.
-        codes = np.concatenate([np.zeros(0, np.uint32), *map(_unpack, words["codes"])])
+        codes = np.concatenate([np.zeros(0, np.int64), *(np.cumsum(_unpack(steps), dtype=np.int64) for steps in words["codes"])])
         ids = np.concatenate([np.zeros(0, np.uint32), *map(_unpack, words["ids"])])
         counts = np.concatenate([np.zeros(0, np.uint32), *map(_unpack, words["counts"])]).astype(np.int64)
         order = np.argsort(codes)
@@ -105,6 +110,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         pieces = WordEncoder(shared.value).pieces()[ids]
         ends = np.cumsum(counts)
         decoded = [" ".join(pieces[a:b]) for a, b in zip((ends - counts).tolist(), ends.tolist(), strict=True)]
+        silent = "" in decoded
         found = []
         for doc_ids, lengths, sequence in zip(texts["doc_ids"], texts["lengths"], texts["codes"], strict=True):
             at, sequence = 0, _unpack(sequence)
@@ -112,7 +118,8 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                 own = sequence[at:at + length]
                 at += length
                 token_ids, _ = gather(ids, counts, own)
-                text = " ".join([decoded[code] for code in own.tolist() if decoded[code]])
+                own_words = map(decoded.__getitem__, own.tolist())
+                text = " ".join(filter(None, own_words) if silent else own_words)
                 found.append((None if pd.isna(doc_id) else int(doc_id), len(token_ids), token_ids.astype("<u4").tobytes(), text))
         table = pd.DataFrame(found, columns=["doc_id", "n_tokens", "token_ids", "decoded"])
         return table.astype({"doc_id": "Int64"})
