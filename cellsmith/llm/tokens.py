@@ -65,9 +65,12 @@ def distinct_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.
     return codes, words, counts
 
 
-def gather(ids: np.ndarray, counts: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of a sequence of words given by code, and the number of ids of each of these words."""
-    starts = np.cumsum(counts) - counts
+def gather(ids: np.ndarray, counts: np.ndarray, codes: np.ndarray, starts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of a sequence of words given by code, and the number of ids of each of these words.
+
+    ``starts`` may give where each word's ids start, for many sequences over the same words."""
+    if starts is None:
+        starts = np.cumsum(counts) - counts
     lengths = counts[codes]
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0

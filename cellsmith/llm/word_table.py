@@ -109,7 +109,8 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         ids, counts = gather(ids, counts, order)
         pieces = WordEncoder(shared.value).pieces()[ids]
         ends = np.cumsum(counts)
-        decoded = [" ".join(pieces[a:b]) for a, b in zip((ends - counts).tolist(), ends.tolist(), strict=True)]
+        starts = ends - counts
+        decoded = [" ".join(pieces[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
         silent = "" in decoded
         found = []
         for doc_ids, lengths, sequence in zip(texts["doc_ids"], texts["lengths"], texts["codes"], strict=True):
@@ -117,7 +118,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             for doc_id, length in zip(doc_ids, _unpack(lengths).tolist(), strict=True):
                 own = sequence[at:at + length]
                 at += length
-                token_ids, _ = gather(ids, counts, own)
+                token_ids, _ = gather(ids, counts, own, starts)
                 own_words = map(decoded.__getitem__, own.tolist())
                 text = " ".join(filter(None, own_words) if silent else own_words)
                 found.append((None if pd.isna(doc_id) else int(doc_id), len(token_ids), token_ids.astype("<u4").tobytes(), text))
