@@ -11,11 +11,8 @@ holds one count per distinct value; per-group exact quantiles
 
 from __future__ import annotations
 
-import math
-from fractions import Fraction
 from typing import Iterable
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -173,17 +170,23 @@ def mode_of(df: DataFrame, group_by: list[str], column: str) -> DataFrame:
 PART_DIGITS = 18
 
 
-@F.pandas_udf(T.DoubleType())
-def _joined_parts(places: pd.Series, sums: pd.Series) -> pd.Series:
-    """The number that sums of decimal parts make up, rounded once; Spark has no decimals of more than 38 digits."""
-    def join(at: list, parts: list) -> float:
-        total = sum(int(part) * Fraction(10) ** (PART_DIGITS * int(place)) for place, part in zip(at, parts, strict=True))
-        try:
-            return float(total)
-        except OverflowError:
-            return math.copysign(math.inf, total)
+def _joined_parts(sums: Column, low: Column, high: Column) -> Column:
+    """The double nearest to the number that sums of decimal parts (by place, from ``low`` to ``high``) make up."""
+    whole, state = F.lit(10 ** PART_DIGITS).cast("decimal(38,0)"), "struct<carry: decimal(38,0), text: string>"
 
-    return pd.Series([join(*each) for each in zip(places, sums, strict=True)], dtype="float64")
+    def digits(sign: int) -> Column:
+        def add(held: Column, place: Column) -> Column:
+            total = (F.coalesce(F.try_element_at(sums, place), F.lit(0)) * sign + held["carry"]).cast("decimal(38,0)")
+            part = F.pmod(total, whole).cast("decimal(38,0)")
+            text = F.concat(F.lpad(part.cast("string"), PART_DIGITS, "0"), F.when(place == 0, ".").otherwise(""), held["text"])
+            return F.struct(((total - part) / whole).alias("carry"), text.alias("text")).cast(state)
+
+        return F.aggregate(F.sequence(F.least(low, F.lit(0)), F.greatest(high, F.lit(0))),
+                           F.struct(F.lit(0).alias("carry"), F.lit("").alias("text")).cast(state), add)
+
+    # What is carried out of the highest place has the number's sign. As text, a number of any length is rounded once.
+    positive, negative = (F.concat(found["carry"].cast("string"), found["text"]).cast("double") for found in (digits(1), digits(-1)))
+    return F.when(digits(1)["carry"] >= 0, positive).otherwise(-negative)
 
 
 def exact_decimal_sums(df: DataFrame, group_by: list[str], text: str, name: str = "value") -> DataFrame:
@@ -206,8 +209,9 @@ def exact_decimal_sums(df: DataFrame, group_by: list[str], text: str, name: str
     keys = [qcol(key) for key in group_by]
     summed = (number.select(*keys, "__sign", F.explode(F.concat(parts(whole, True), parts(part, False))).alias("__p"))
               .groupBy(*keys, F.col("__p.place").alias("__place")).agg(F.sum(F.col("__p.part") * F.col("__sign")).alias("__sum")))
-    both = summed.groupBy(*keys).agg(F.collect_list(F.struct("__place", F.col("__sum").cast("string").alias("s"))).alias("__all"))
-    return both.select(*keys, _joined_parts(F.col("__all.__place"), F.col("__all.s")).alias(name))
+    sums = F.map_from_entries(F.collect_list(F.struct("__place", "__sum")))
+    both = summed.groupBy(*keys).agg(sums.alias("__sums"), F.min("__place").alias("__low"), F.max("__place").alias("__high"))
+    return both.select(*keys, _joined_parts(F.col("__sums"), F.col("__low"), F.col("__high")).alias(name))
 
 
 def approx_median(df: DataFrame, group_by: list[str], column: str,

@@ -63,9 +63,9 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     assert "ReadSchema: struct<cell_type:string,started_at:timestamp>" in plan, plan
 
 
-def test_python_only_where_needed(spark, sf0001):
+def test_spec_audits_stay_on_the_jvm(spark, sf0001):
     plan = plan_text(metadata.spec_audit(spark, sf0001))
-    assert "ArrowEvalPython" in plan
+    assert "Python" not in plan
 
 
 def test_group_quantiles_avoid_single_task_percentiles(spark, sf0001):
