@@ -45,6 +45,31 @@ def test_exact_copies(odd_docs, no_docs):
     assert exact_dedup.mark_copies(no_docs).count() == 0
 
 
+def test_crowded_near_copies_match_brute_force(spark):
+    # Made-up words: copies of one text with up to seven changes each, many too far from all others to join a class.
+    random = np.random.default_rng(3)
+    original = [f"w{n}" for n in random.integers(0, 5000, 150)]
+    texts = []
+    for copy in range(160):
+        words = list(original)
+        for change in range(copy % 8):
+            words.insert(int(random.integers(0, len(words))), f"new{copy}x{change}")
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rarity = near_dedup.shingle_rarity(docs)
+    hashes, counts = near_dedup.shingles(texts)
+    sets = [each.tobytes() for each in np.split(hashes, np.cumsum(counts)[:-1])]
+    expected = list(range(len(texts)))
+    for one in range(len(texts)):
+        for other in range(one):
+            if expected[one] != expected[other] and near_dedup.similarity(sets[one], sets[other], rarity) >= 0.8:
+                low, high = sorted((expected[one], expected[other]))
+                expected = [low if each == high else each for each in expected]
+    assert 10 < len(set(expected)) < 150
+    found = {row.doc_id: row.class_id for row in near_dedup.near_copies(docs).collect()}
+    assert [found[doc] for doc in range(len(texts))] == expected
+
+
 def test_near_copies(odd_docs, no_docs):
     found = {row.doc_id: row.class_id for row in near_dedup.near_copies(odd_docs).where("doc_id is not null").collect()}
     assert {i for i, head in found.items() if head == 0} == {0, 1, 2, 3}
