@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellsmith.operators.dashboards import chart_settings, draw_charts
-from cellsmith.operators.table_cells import summarize_views
+from cellsmith.operators.table_cells import compile_views, summarize_views
 from cellsmith.plans import dashboards
 from cellsmith.plans.metadata import RUN_LOG_KINDS
 
@@ -238,3 +238,32 @@ def test_views_that_keep_single_values(spark):
     found = {(row.view, row.column_name, row.calculation_type): row.number for row in summarize_views(table, views, wanted, table.columns).collect()}
     results = {0: (18, 4, 6), 1: (11, 2, 3), 2: (5, 1, 1), 3: (5, 1, 1), 4: (0, 0, 0), 75: (11, 2, 3)}
     assert found == {call: results[call[0]][at % 3] for at, call in enumerate(calls)}
+
+
+def test_views_that_combine_the_same_conditions(spark):
+    rows = [(at, at * 7 % 50, "abc"[at % 3] if at % 5 else None) for at in range(200)]
+    table = spark.createDataFrame(rows, "k long, n long, t string")
+    conditions = [{"column": "n", "operator": operator, "value": str(value)} for operator in ("gt", "lt") for value in range(0, 50, 5)]
+    conditions += [{"column": "t", "operator": "eq", "value": value} for value in "abc"]
+    views = [[{**a, "conjunction": link}, {**b, "conjunction": "and"}, c] for a in conditions for b in conditions for link in ("and", "or") for c in conditions[::4]]
+    # The plan holds each distinct condition once, however many views combine them.
+    predicates, chains, _ = compile_views(table, views)
+    assert (len(views), len(chains), len(predicates)) == (6348, 6348, 23)
+
+    def meets(row, condition):
+        if condition["column"] == "t":
+            return row[2] == condition["value"]
+        return row[1] > int(condition["value"]) if condition["operator"] == "gt" else row[1] < int(condition["value"])
+
+    met = [[meets(row, condition) for row in rows] for condition in conditions]
+    at = {json.dumps(condition): place for place, condition in enumerate(conditions)}
+    expected = {}
+    for view, (a, b, c) in enumerate(views):
+        link = a["conjunction"]
+        first, second, third = (met[at[json.dumps({k: v for k, v in x.items() if k != "conjunction"})]] for x in (a, b, c))
+        kept = [row[1] for row, x, y, z in zip(rows, first, second, third) if ((x or y) if link == "or" else (x and y)) and z]
+        expected[view] = (len(kept), sum(kept), statistics.median(kept) if kept else None)
+    wanted = spark.createDataFrame([(view, "n", calculation) for view in range(len(views)) for calculation in ("Sum", "Median")],
+                                   "view int, column_name string, calculation_type string")
+    found = {(row.view, row.calculation_type): (row.kept_rows, row.number) for row in summarize_views(table, views, wanted, table.columns).collect()}
+    assert found == {(view, name): (n, number) for view, (n, total, median) in expected.items() for name, number in (("Sum", total), ("Median", median))}
