@@ -6,11 +6,15 @@ The shards' distinct words are dealt out by their hash; there each word is
 encoded once for the whole corpus, however many shards hold it. The ids go back
 to the shards and are put in place by code. Decoding looks up each id's piece in
 the vocabulary, once per distinct word.
+
+Texts and words are dealt out in one shuffle, which both later steps read, so
+that the corpus is stored once on the way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -21,13 +25,13 @@ from pyspark.sql import functions as F
 
 from cellsmith.llm.tables import documents
 from cellsmith.llm.tokens import WordEncoder, distinct_words, gather, tokenizer_definition, tokenizer_file
-from cellsmith.session import stable
 
 #: A shard takes whole texts until it has so many characters.
 SHARD_CHARS = 12_000_000
 #: Shards are numbered from the number of their partition times this.
 SHARDS_PER_PARTITION = 1 << 24
-SHARDS = "shard long, bucket int, doc_ids array<long>, lengths binary, codes binary, words binary"
+#: A row goes to its ``place``: a bucket of words counts from 0 up, a shard's texts from -1 down.
+SHARDS = "place long, shard long, order long, doc_ids array<long>, lengths binary, codes binary, words binary"
 ENCODED = "doc_id long, n_tokens long, token_ids binary, decoded string"
 
 
@@ -48,18 +52,20 @@ def _shard(number: int, ids: list, texts: list, buckets: int) -> Iterator[dict]:
     place = np.empty(len(words), np.int64)
     place[by_frequency] = np.arange(len(words))
     codes, words = place[codes], words[by_frequency]
-    yield {"shard": number, "bucket": None, "doc_ids": ids, "lengths": _pack(lengths), "codes": _pack(codes), "words": None}
-    hashed = pd.util.hash_array(words, categorize=False) % np.uint64(buckets) if len(words) else np.zeros(0, np.uint64)
+    hashed = pd.util.hash_array(words, categorize=False) if len(words) else np.zeros(0, np.uint64)
+    shard = {"shard": number, "order": crc32(hashed.tobytes())}
+    yield {**shard, "place": -1 - number, "doc_ids": ids, "lengths": _pack(lengths), "codes": _pack(codes), "words": None}
+    hashed %= np.uint64(buckets)
     order = np.argsort(hashed, kind="stable")
     for part in np.split(order, np.flatnonzero(np.diff(hashed[order])) + 1):
         if len(part):
             text = "\n".join(words[part]).encode("utf-8", "surrogatepass")
-            yield {"shard": number, "bucket": int(hashed[part[0]]), "doc_ids": None, "lengths": None,
+            yield {**shard, "place": int(hashed[part[0]]), "doc_ids": None, "lengths": None,
                    "codes": _pack(np.diff(part, prepend=0)), "words": zstandard.compress(text, 3)}
 
 
 def _split(buckets: int):
-    schema = pa.schema([("shard", pa.int64()), ("bucket", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
+    schema = pa.schema([("place", pa.int64()), ("shard", pa.int64()), ("order", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                         ("lengths", pa.binary()), ("codes", pa.binary()), ("words", pa.binary())])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,19 +94,26 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(tokenizer_definition(tokenizer_path))
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shards = stable(docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id()).mapInArrow(
-        _split(buckets), SHARDS), "word-shards")
+    shards = docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id()).mapInArrow(
+        _split(buckets), SHARDS).repartition("place")
 
     def encode_words(rows: pd.DataFrame) -> pd.DataFrame:
+        if rows["place"].iat[0] < 0:
+            # Texts wait for their words' ids. A filter would be moved before the shuffle, which then ran twice.
+            return pd.DataFrame()
         lists = [zstandard.decompress(words).decode("utf-8", "surrogatepass").split("\n") for words in rows["words"]]
         codes, words = pd.factorize(np.array([word for each in lists for word in each], dtype=object))
         ids, counts = WordEncoder(shared.value).encode(list(words))
         parts = np.split(codes, np.cumsum([len(each) for each in lists])[:-1])
         placed = [gather(ids, counts, part) for part in parts]
-        return pd.DataFrame({"shard": rows["shard"], "codes": rows["codes"], "ids": [_pack(i) for i, _ in placed],
-                             "counts": [_pack(n) for _, n in placed]})
+        return pd.DataFrame({"place": -1 - rows["shard"], "order": rows["order"], "codes": rows["codes"],
+                             "ids": [_pack(i) for i, _ in placed], "counts": [_pack(n) for _, n in placed]})
 
     def put_in_place(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+        if texts["place"].iat[0] >= 0:
+            return pd.DataFrame()
+        if (words["order"] != texts["order"].iat[0]).any():
+            raise ValueError("the documents came in another order when a lost part was read again; store them first")
         # Words arrive in parts; a stable sort by code brings their ids into the shard's order.
         codes = np.concatenate([np.zeros(0, np.int64), *(np.cumsum(_unpack(steps), dtype=np.int64) for steps in words["codes"])])
         ids = np.concatenate([np.zeros(0, np.uint32), *map(_unpack, words["ids"])])
@@ -125,10 +138,9 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         table = pd.DataFrame(found, columns=["doc_id", "n_tokens", "token_ids", "decoded"])
         return table.astype({"doc_id": "Int64"})
 
-    encoded = shards.where(F.col("bucket").isNotNull()).select("bucket", "shard", "codes", "words").groupBy(
-        "bucket").applyInPandas(encode_words, "shard long, codes binary, ids binary, counts binary")
-    texts = shards.where(F.col("bucket").isNull()).select("shard", "doc_ids", "lengths", "codes")
-    return texts.groupBy("shard").cogroup(encoded.groupBy("shard")).applyInPandas(put_in_place, ENCODED)
+    encoded = shards.groupBy("place").applyInPandas(
+        encode_words, "place long, order long, codes binary, ids binary, counts binary")
+    return shards.groupBy("place").cogroup(encoded.groupBy("place")).applyInPandas(put_in_place, ENCODED)
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:

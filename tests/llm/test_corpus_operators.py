@@ -160,6 +160,14 @@ def test_word_table(odd_docs, no_docs, expected_ids):
     assert word_table.encode(no_docs, tokenizer_file()).count() == 0
 
 
+def test_word_table_deals_texts_out_once(odd_docs):
+    encoded = word_table.encode(odd_docs, tokenizer_file())
+    encoded.collect()
+    final = encoded._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("MapInArrow") == 1
+    assert final.count("ReusedExchange") == 1
+
+
 def test_token_files(spark, odd_docs, no_docs, expected_ids, scratch):
     token_files.write(odd_docs, f"{scratch}/ids", tokenizer_file())
     found = token_files.read(spark, f"{scratch}/ids").orderBy("start").collect()
