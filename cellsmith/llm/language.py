@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellsmith.llm.tables import documents, free_name, text_parts
+from cellsmith.llm.tables import documents, free_name, releasing, text_parts
 
 #: Hashed trigrams; the model holds one weight for each of them and each bit.
 BUCKETS = 1 << 16
@@ -52,6 +52,7 @@ def trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return (mixed ^ (mixed >> np.uint32(15))) & np.uint32(BUCKETS - 1), starts
 
 
+@releasing
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
@@ -136,6 +137,7 @@ def predicted(spark: SparkSession, model: LanguageModel, text: Column) -> Column
     # Plain arrays: executors without this package can read them.
     shared = spark.sparkContext.broadcast(tuple(model))
 
+    @releasing
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = LanguageModel(*shared.value)
         for batch in batches:

@@ -23,11 +23,11 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellsmith.llm.tables import documents
+from cellsmith.llm.tables import documents, released, releasing
 from cellsmith.llm.tokens import WordEncoder, distinct_words, gather, tokenizer_definition, tokenizer_file
 
 #: A shard takes whole texts until it has so many characters.
-SHARD_CHARS = 12_000_000
+SHARD_CHARS = 8_000_000
 #: Shards are numbered from the number of their partition times this.
 SHARDS_PER_PARTITION = 1 << 24
 #: A row goes to its ``place``: a bucket of words counts from 0 up, a shard's texts from -1 down.
@@ -68,6 +68,7 @@ def _split(buckets: int):
     schema = pa.schema([("place", pa.int64()), ("shard", pa.int64()), ("order", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                         ("lengths", pa.binary()), ("codes", pa.binary()), ("words", pa.binary())])
 
+    @releasing
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, texts, size, number = [], [], 0, None
         for batch in batches:
@@ -139,8 +140,9 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         return table.astype({"doc_id": "Int64"})
 
     encoded = shards.groupBy("place").applyInPandas(
-        encode_words, "place long, order long, codes binary, ids binary, counts binary")
-    return shards.groupBy("place").cogroup(encoded.groupBy("place")).applyInPandas(put_in_place, ENCODED)
+        lambda rows: released(encode_words(rows)), "place long, order long, codes binary, ids binary, counts binary")
+    return shards.groupBy("place").cogroup(encoded.groupBy("place")).applyInPandas(
+        lambda texts, words: released(put_in_place(texts, words)), ENCODED)
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cellsmith.llm import exact_dedup, id_coder, language, line_rules, near_dedup, quality, repeats, source_mix
-from cellsmith.llm import page_text, token_files, word_table
+from cellsmith.llm import page_text, tables, token_files, word_table
 from cellsmith.llm.tokens import tokenizer_file
 
 from .texts import made_up_text
@@ -160,6 +160,26 @@ def test_word_table(odd_docs, no_docs, expected_ids):
     assert word_table.encode(no_docs, tokenizer_file()).count() == 0
 
 
+@pytest.mark.skipif(sys.platform != "linux", reason="reads the size of the process from /proc")
+def test_tasks_give_their_memory_back():
+    def megabytes():
+        with open("/proc/self/statm", encoding="ascii") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+
+    held, last = [], []
+
+    def task(batches):
+        held.extend(bytes(1000) for _ in range(300_000))
+        # What is still in use behind the freed memory keeps the system from taking it back by itself.
+        last.append(bytes(1000))
+        yield from batches
+        held.clear()
+
+    before = megabytes()
+    assert list(tables.releasing(task)(iter([1, 2]))) == [1, 2]
+    assert megabytes() - before < 100
+
+
 def test_word_table_deals_texts_out_once(odd_docs):
     encoded = word_table.encode(odd_docs, tokenizer_file())
     encoded.collect()
