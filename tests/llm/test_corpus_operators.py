@@ -70,6 +70,15 @@ def test_crowded_near_copies_match_brute_force(spark):
     assert [found[doc] for doc in range(len(texts))] == expected
 
 
+def test_few_texts_beside_a_large_class_meet_all_of_it(spark):
+    # Bucket 1: a class of 30 and two others. Bucket 2: six classes of one text each, too many to settle at once.
+    rows = [(1, f"a{n:02}", "a") for n in range(30)] + [(1, "b", "b"), (1, "c", "c")] + [(2, x, x) for x in "defghi"]
+    settled, rest = near_dedup.outside_pairs(spark.createDataFrame(rows, "bucket long, key string, class string"))
+    expected = {(f"a{n:02}", other) for n in range(30) for other in "bc"} | {("b", "c")}
+    assert {(row.a, row.b) for row in settled.collect()} == expected
+    assert sorted(row.key for row in rest.collect()) == list("defghi")
+
+
 def test_near_copies(odd_docs, no_docs):
     found = {row.doc_id: row.class_id for row in near_dedup.near_copies(odd_docs).where("doc_id is not null").collect()}
     assert {i for i, head in found.items() if head == 0} == {0, 1, 2, 3}
