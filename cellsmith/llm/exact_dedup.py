@@ -138,7 +138,8 @@ def mark_copies(docs: DataFrame, row: str | None = None) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows that copy the text of a row that stays."""
     stored, row = keyed(docs, "exact-dedup")
-    dropped = mark_copies(stored, row).where(~F.col("kept")).select(F.col("row_key").alias(row))
+    # Stored, their size is known: where few rows go, Spark sends these to the texts and doesn't shuffle the texts.
+    dropped = stable(mark_copies(stored, row).where(~F.col("kept")).select(F.col("row_key").alias(row)), "dropped")
     return stored.join(dropped, row, "left_anti").select(*[stored[c] for c in docs.columns])
 
 

@@ -13,12 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellsmith.llm.id_coder import decode_ids, encode_ids
 from cellsmith.llm.tables import documents
-from cellsmith.llm.tokens import WordEncoder, distinct_words, gather, tokenizer_definition, tokenizer_file
+from cellsmith.llm.tokens import (WordEncoder, distinct_words, document_groups, gather, tokenizer_definition,
+                                  tokenizer_file)
 from cellsmith.session import output_location
 
 #: Follows every document.
@@ -35,18 +37,32 @@ CHUNK_SQL = ("part int, chunk int, doc_ids array<long>, lengths array<long>, n_i
              "by_frequency: binary, blocks: array<binary>, checksums: array<long>>")
 
 
-def _ids_with_ends(encoder: WordEncoder, texts: list[str | None], known: dict) -> tuple[np.ndarray, np.ndarray]:
+class _KnownWords:
+    """Words that a task has encoded, with their ids, so that later chunks needn't encode them again."""
+
+    def __init__(self, encoder: WordEncoder):
+        self.encoder = encoder
+        self.words = pa.array([], pa.large_string())
+        self.ids, self.counts = encoder.encode(self.words)
+
+    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids and their numbers for a table of words, and the place of each of ``words`` in that table."""
+        place = pc.index_in(words, self.words).fill_null(-1).to_numpy().astype(np.int64)
+        new = place < 0
+        place[new] = len(self.words) + np.arange(new.sum())
+        fresh = words.filter(pa.array(new))
+        found, numbers = self.encoder.encode(fresh)
+        ids, counts = np.concatenate([self.ids, found]), np.concatenate([self.counts, numbers])
+        if len(counts) <= KEPT_WORDS:
+            self.words, self.ids, self.counts = pa.concat_arrays([self.words, fresh]), ids, counts
+        return ids, counts, place
+
+
+def _ids_with_ends(known: _KnownWords, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts, each closed by END_ID, and their numbers."""
     codes, words, lengths = distinct_words(texts)
-    new = [word for word in words if word not in known]
-    ids, counts = encoder.encode(new)
-    ends = np.cumsum(counts)
-    found = dict(zip(new, np.split(ids, ends[:-1]), strict=True)) if new else {}
-    listed = [found[word] if word in found else known[word] for word in words]
-    counts = np.fromiter(map(len, listed), np.int64, len(listed))
-    if len(known) + len(found) <= KEPT_WORDS:
-        known.update(found)
-    flat, word_ids = gather(np.concatenate([np.zeros(0, np.uint32), *listed]), counts, codes)
+    ids, counts, place = known.look_up(words)
+    flat, word_ids = gather(ids, counts, place[codes])
     through = np.r_[0, np.cumsum(word_ids)][np.cumsum(lengths)]
     return np.insert(flat, through, END_ID), np.diff(through, prepend=0) + 1
 
@@ -60,27 +76,13 @@ def write(docs: DataFrame, folder: str, tokenizer_path: str) -> None:
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_definition(tokenizer_path))
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, np.ndarray] = {}
-        encoder = WordEncoder(shared.value)
-        doc_ids, texts, size, part, number = [], [], 0, 0, 0
-
-        def chunk() -> pa.RecordBatch:
-            ids, lengths = _ids_with_ends(encoder, texts, known)
-            return pa.RecordBatch.from_pylist([{
-                "part": part, "chunk": number, "doc_ids": doc_ids, "lengths": lengths.tolist(), "n_ids": len(ids),
+        known = _KnownWords(WordEncoder(shared.value))
+        for number, (doc_ids, texts, part) in enumerate(document_groups(batches, CHUNK_CHARS)):
+            ids, lengths = _ids_with_ends(known, texts)
+            yield pa.RecordBatch.from_pylist([{
+                "part": part, "chunk": number, "doc_ids": doc_ids.to_pylist(), "lengths": lengths.tolist(), "n_ids": len(ids),
                 "coded": encode_ids(ids)}], CHUNK)
 
-        for batch in batches:
-            for doc_id, text, part in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                doc_ids.append(doc_id)
-                texts.append(text)
-                size += len(text or "")
-                if size >= CHUNK_CHARS:
-                    yield chunk()
-                    doc_ids, texts, size, number = [], [], 0, number + 1
-        if texts:
-            yield chunk()
-
     # The row number splits ids that repeat, so that no id is too frequent for one task.
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.monotonically_increasing_id().alias("row"))
     ordered = rows.repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row")

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 #: Words that are handed to the tokenizer at a time.
-WORD_BATCH = 20_000
-#: Tab to carriage return count as spaces.
-TO_SPACE = dict.fromkeys(range(9, 14), " ")
+WORD_BATCH = 1000
+#: Texts are split into words about so many bytes at a time.
+PART_BYTES = 1 << 20
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -38,40 +40,95 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
-    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in one array, and the number of ids of each word."""
-        tokenizer, ids = self.tokenizer, []
+        ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for at in range(0, len(words), WORD_BATCH):
-            ids += [found.ids for found in tokenizer.encode_batch_fast(words[at:at + WORD_BATCH], add_special_tokens=False)]
-        counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter((i for word in ids for i in word), np.uint32, counts.sum()), counts
+            part = words[at:at + WORD_BATCH].to_pylist()
+            found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(found.ids, np.uint32))
+            counts.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(part)))
+        return np.concatenate(ids), np.concatenate(counts)
 
-    def pieces(self) -> np.ndarray:
+    def pieces(self) -> pa.Array:
         """The text of every id, by id."""
         tokenizer = self.tokenizer
         table = np.full(tokenizer.get_vocab_size(with_added_tokens=True), "", dtype=object)
         for piece, number in tokenizer.get_vocab(with_added_tokens=True).items():
             table[number] = piece
-        return table
+        return pa.array(table, pa.string())
 
 
-def distinct_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def document_groups(batches: Iterator[pa.RecordBatch], chars: int) -> Iterator[tuple[pa.Array, pa.Array, int]]:
+    """Ids and texts of whole documents, in order, cut where a group reaches ``chars`` code points.
+
+    Batches hold the documents' ids, their texts and the number of the partition, which comes along.
+    """
+    ids, texts, size = [], [], 0
+    for batch in batches:
+        if not len(batch):
+            continue
+        partition, start = batch.column(2)[0].as_py(), 0
+        ends = np.cumsum(pc.utf8_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        while start < len(batch):
+            done = int(ends[start - 1]) if start else 0
+            # The document that reaches the size still belongs to the group.
+            end = int(np.searchsorted(ends, done + chars - size)) + 1
+            ids.append(batch.column(0)[start:end])
+            texts.append(batch.column(1)[start:end])
+            if end > len(batch):
+                size += int(ends[-1]) - done
+                break
+            group = pa.concat_arrays(ids), pa.concat_arrays(texts), partition
+            ids, texts, size, start = [], [], 0, end
+            yield group
+    if ids:
+        yield pa.concat_arrays(ids), pa.concat_arrays(texts), partition
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts, cut out of their bytes at once, and words per text."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]] if bounds[-1] else np.zeros(0, np.uint8)
+    bounds = bounds - bounds[0]
+    # Tab is 9 and carriage return 13; smaller bytes wrap around to large ones.
+    inside = (data != 32) & (data - np.uint8(9) > 4)
+    # A word starts, or ends, where a text does or where white space meets other bytes.
+    edge = np.ones(len(data) + 1, bool)
+    np.not_equal(inside[1:], inside[:-1], out=edge[1:-1])
+    edge[bounds] = True
+    edges = np.flatnonzero(edge)
+    begins = inside[edges[:-1]]
+    starts, sizes = edges[:-1][begins], np.diff(edges)[begins]
+    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(_offsets(sizes)), pa.py_buffer(data[inside]))
+    return words, np.diff(np.searchsorted(starts, bounds))
+
+
+def distinct_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     """Split texts at ASCII white space: a code per word, the distinct words by code, and words per text."""
-    # str.split() without a separator would also split at other white space, which a word may hold.
-    split = [text.translate(TO_SPACE).split(" ") if text else [] for text in texts]
-    split = [[word for word in words if word] if "" in words else words for words in split]
-    counts = np.fromiter(map(len, split), np.int64, len(split))
-    codes, words = pd.factorize(np.array([word for text in split for word in text], dtype=object))
-    return codes, words, counts
-
-
-def gather(ids: np.ndarray, counts: np.ndarray, codes: np.ndarray, starts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of a sequence of words given by code, and the number of ids of each of these words.
-
-    ``starts`` may give where each word's ids start, for many sequences over the same words."""
-    if starts is None:
-        starts = np.cumsum(counts) - counts
-    lengths = counts[codes]
-    ends = np.cumsum(lengths)
-    total = int(ends[-1]) if len(ends) else 0
-    return ids[np.repeat(starts[codes] - (ends - lengths), lengths) + np.arange(total)], lengths
+    # Part by part, so that little is held beside the words.
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // PART_BYTES)) + 1
+    found = [_words(texts[a:b]) for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(texts)], strict=True) if b > a]
+    coded = pa.chunked_array([words for words, _ in found], pa.large_string()).dictionary_encode()
+    codes = np.concatenate([np.zeros(0, np.int32), *(part.indices.to_numpy() for part in coded.chunks)])
+    distinct = coded.chunk(coded.num_chunks - 1).dictionary if coded.num_chunks else pa.array([], pa.large_string())
+    return codes, distinct, np.concatenate([np.zeros(0, np.int64), *(counts for _, counts in found)])
+
+
+def _offsets(counts: np.ndarray) -> np.ndarray:
+    """Where each of some runs starts, and where the last one ends."""
+    return np.concatenate([np.zeros(1, np.int64), np.cumsum(counts, dtype=np.int64)])
+
+
+def gather(ids: np.ndarray, counts: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of a sequence of words given by code, and the number of ids of each of these words."""
+    taken = pa.LargeListArray.from_arrays(_offsets(counts), pa.array(ids)).take(pa.array(codes))
+    return taken.flatten().to_numpy(), np.diff(taken.offsets.to_numpy())
+
+
+def spaced(words: pa.Array, counts: np.ndarray) -> pa.Array:
+    """Texts of so many words each, with a space between two words."""
+    return pc.binary_join(pa.ListArray.from_arrays(_offsets(counts).astype(np.int32), words), " ")

@@ -19,12 +19,14 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellsmith.llm.tables import documents, released, releasing
-from cellsmith.llm.tokens import WordEncoder, distinct_words, gather, tokenizer_definition, tokenizer_file
+from cellsmith.llm.tokens import (WordEncoder, distinct_words, document_groups, gather, spaced,
+                                  tokenizer_definition, tokenizer_file)
 
 #: A shard takes whole texts until it has so many characters.
 SHARD_CHARS = 8_000_000
@@ -33,6 +35,9 @@ SHARDS_PER_PARTITION = 1 << 24
 #: A row goes to its ``place``: a bucket of words counts from 0 up, a shard's texts from -1 down.
 SHARDS = "place long, shard long, order long, doc_ids array<long>, lengths binary, codes binary, words binary"
 ENCODED = "doc_id long, n_tokens long, token_ids binary, decoded string"
+WORD_IDS = pa.schema([("place", pa.int64()), ("order", pa.int64()), ("codes", pa.binary()), ("ids", pa.binary()),
+                      ("counts", pa.binary())])
+TOKENS = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("token_ids", pa.binary()), ("decoded", pa.string())])
 
 
 def _pack(array: np.ndarray) -> bytes:
@@ -44,9 +49,10 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
-def _shard(number: int, ids: list, texts: list, buckets: int) -> Iterator[dict]:
+def _shard(number: int, ids: pa.Array, texts: pa.Array, buckets: int) -> Iterator[dict]:
     """One row with the texts as codes, and one for each bucket with some of the distinct words."""
     codes, words, lengths = distinct_words(texts)
+    words = np.array(words.to_pylist(), dtype=object)
     # Frequent words get small codes, which pack better.
     by_frequency = np.argsort(-np.bincount(codes, minlength=len(words)), kind="stable")
     place = np.empty(len(words), np.int64)
@@ -54,7 +60,7 @@ def _shard(number: int, ids: list, texts: list, buckets: int) -> Iterator[dict]:
     codes, words = place[codes], words[by_frequency]
     hashed = pd.util.hash_array(words, categorize=False) if len(words) else np.zeros(0, np.uint64)
     shard = {"shard": number, "order": crc32(hashed.tobytes())}
-    yield {**shard, "place": -1 - number, "doc_ids": ids, "lengths": _pack(lengths), "codes": _pack(codes), "words": None}
+    yield {**shard, "place": -1 - number, "doc_ids": ids.to_pylist(), "lengths": _pack(lengths), "codes": _pack(codes), "words": None}
     hashed %= np.uint64(buckets)
     order = np.argsort(hashed, kind="stable")
     for part in np.split(order, np.flatnonzero(np.diff(hashed[order])) + 1):
@@ -70,17 +76,9 @@ def _split(buckets: int):
 
     @releasing
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, texts, size, number = [], [], 0, None
-        for batch in batches:
-            for doc_id, text, partition in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                number = partition * SHARDS_PER_PARTITION if number is None else number
-                ids.append(doc_id)
-                texts.append(text)
-                size += len(text or "")
-                if size >= SHARD_CHARS:
-                    yield pa.RecordBatch.from_pylist(list(_shard(number, ids, texts, buckets)), schema)
-                    ids, texts, size, number = [], [], 0, number + 1
-        if ids:
+        number = None
+        for ids, texts, partition in document_groups(batches, SHARD_CHARS):
+            number = partition * SHARDS_PER_PARTITION if number is None else number + 1
             yield pa.RecordBatch.from_pylist(list(_shard(number, ids, texts, buckets)), schema)
     return split
 
@@ -98,50 +96,48 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     shards = docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id()).mapInArrow(
         _split(buckets), SHARDS).repartition("place")
 
-    def encode_words(rows: pd.DataFrame) -> pd.DataFrame:
-        if rows["place"].iat[0] < 0:
+    def encode_words(rows: pa.Table) -> pa.Table:
+        if rows["place"][0].as_py() < 0:
             # Texts wait for their words' ids. A filter would be moved before the shuffle, which then ran twice.
-            return pd.DataFrame()
-        lists = [zstandard.decompress(words).decode("utf-8", "surrogatepass").split("\n") for words in rows["words"]]
-        codes, words = pd.factorize(np.array([word for each in lists for word in each], dtype=object))
-        ids, counts = WordEncoder(shared.value).encode(list(words))
-        parts = np.split(codes, np.cumsum([len(each) for each in lists])[:-1])
-        placed = [gather(ids, counts, part) for part in parts]
-        return pd.DataFrame({"place": -1 - rows["shard"], "order": rows["order"], "codes": rows["codes"],
-                             "ids": [_pack(i) for i, _ in placed], "counts": [_pack(n) for _, n in placed]})
-
-    def put_in_place(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        if texts["place"].iat[0] >= 0:
-            return pd.DataFrame()
-        if (words["order"] != texts["order"].iat[0]).any():
+            return WORD_IDS.empty_table()
+        lists = pa.array([zstandard.decompress(words) for words in rows["words"].to_pylist()], pa.large_binary())
+        codes, words, lengths = distinct_words(lists)
+        ids, counts = WordEncoder(shared.value).encode(words)
+        placed = [gather(ids, counts, part) for part in np.split(codes, np.cumsum(lengths)[:-1])]
+        return pa.table({"place": pc.subtract(-1, rows["shard"]), "order": rows["order"], "codes": rows["codes"],
+                         "ids": [_pack(i) for i, _ in placed], "counts": [_pack(n) for _, n in placed]}, WORD_IDS)
+
+    def put_in_place(texts: pa.Table, words: pa.Table) -> pa.Table:
+        if texts["place"][0].as_py() >= 0:
+            return TOKENS.empty_table()
+        if set(words["order"].to_pylist()) - {texts["order"][0].as_py()}:
             raise ValueError("the documents came in another order when a lost part was read again; store them first")
         # Words arrive in parts; a stable sort by code brings their ids into the shard's order.
-        codes = np.concatenate([np.zeros(0, np.int64), *(np.cumsum(_unpack(steps), dtype=np.int64) for steps in words["codes"])])
-        ids = np.concatenate([np.zeros(0, np.uint32), *map(_unpack, words["ids"])])
-        counts = np.concatenate([np.zeros(0, np.uint32), *map(_unpack, words["counts"])]).astype(np.int64)
-        order = np.argsort(codes)
-        ids, counts = gather(ids, counts, order)
-        pieces = WordEncoder(shared.value).pieces()[ids]
-        ends = np.cumsum(counts)
-        starts = ends - counts
-        decoded = [" ".join(pieces[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-        silent = "" in decoded
+        steps = map(_unpack, words["codes"].to_pylist())
+        codes = np.concatenate([np.zeros(0, np.int64), *(np.cumsum(each, dtype=np.int64) for each in steps)])
+        ids = np.concatenate([np.zeros(0, np.uint32), *map(_unpack, words["ids"].to_pylist())])
+        counts = np.concatenate([np.zeros(0, np.uint32), *map(_unpack, words["counts"].to_pylist())])
+        ids, counts = gather(ids, counts, np.argsort(codes))
+        decoded = spaced(WordEncoder(shared.value).pieces().take(pa.array(ids)), counts)
+        # Words without ids leave no space behind.
+        heard = pc.binary_length(decoded).to_numpy() > 0
         found = []
-        for doc_ids, lengths, sequence in zip(texts["doc_ids"], texts["lengths"], texts["codes"], strict=True):
-            at, sequence = 0, _unpack(sequence)
-            for doc_id, length in zip(doc_ids, _unpack(lengths).tolist(), strict=True):
-                own = sequence[at:at + length]
-                at += length
-                token_ids, _ = gather(ids, counts, own, starts)
-                own_words = map(decoded.__getitem__, own.tolist())
-                text = " ".join(filter(None, own_words) if silent else own_words)
-                found.append((None if pd.isna(doc_id) else int(doc_id), len(token_ids), token_ids.astype("<u4").tobytes(), text))
-        table = pd.DataFrame(found, columns=["doc_id", "n_tokens", "token_ids", "decoded"])
-        return table.astype({"doc_id": "Int64"})
-
-    encoded = shards.groupBy("place").applyInPandas(
+        for doc_ids, lengths, sequence in zip(*(texts[name].to_pylist() for name in ("doc_ids", "lengths", "codes")), strict=True):
+            sequence, ends = _unpack(sequence), np.cumsum(np.r_[0, _unpack(lengths)], dtype=np.int64)
+            token_ids, numbers = gather(ids, counts, sequence)
+            starts = np.r_[0, np.cumsum(numbers)][ends]
+            audible = heard[sequence]
+            spoken = np.diff(np.r_[0, np.cumsum(audible)][ends])
+            found.append(pa.table({
+                "doc_id": doc_ids, "n_tokens": np.diff(starts),
+                "token_ids": pa.Array.from_buffers(pa.large_binary(), len(doc_ids), [
+                    None, pa.py_buffer(starts * 4), pa.py_buffer(token_ids.astype("<u4", copy=False))]).cast(pa.binary()),
+                "decoded": spaced(decoded.take(pa.array(sequence[audible])), spoken)}, TOKENS))
+        return pa.concat_tables(found)
+
+    encoded = shards.groupBy("place").applyInArrow(
         lambda rows: released(encode_words(rows)), "place long, order long, codes binary, ids binary, counts binary")
-    return shards.groupBy("place").cogroup(encoded.groupBy("place")).applyInPandas(
+    return shards.groupBy("place").cogroup(encoded.groupBy("place")).applyInArrow(
         lambda texts, words: released(put_in_place(texts, words)), ENCODED)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellsmith.llm import exact_dedup, language, near_dedup, source_mix, word_table
-from cellsmith.llm.tables import documents
+from cellsmith.llm.tables import TEXT_CODEC, documents
 from cellsmith.llm.tokens import tokenizer_file
 from cellsmith.session import stable
 
@@ -55,5 +55,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder."""
     docs = documents(spark, sf_dir)
     for name, stage in STAGES[:-1]:
-        docs = stable(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = stable(stage(spark, docs, sf_dir), name.replace(" ", "-"), TEXT_CODEC)
     return STAGES[-1][1](spark, docs, sf_dir)

@@ -8,16 +8,18 @@ import re
 import subprocess
 import sys
 import time
+import tracemalloc
 from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cellsmith.llm import exact_dedup, id_coder, language, line_rules, near_dedup, quality, repeats, source_mix
-from cellsmith.llm import page_text, tables, token_files, word_table
+from cellsmith.llm import page_text, tables, token_files, tokens, word_table
 from cellsmith.llm.tokens import tokenizer_file
 
 from .texts import made_up_text
@@ -189,6 +191,29 @@ def test_tasks_give_their_memory_back():
     assert megabytes() - before < 100
 
 
+def test_distinct_words():
+    texts = [None, "", " a\tb  a\r\n", "É\u00a0x\x0b\x0c b", "\x1f \x08", "a", "\n"]
+    expected = [re.findall(r"[^\x20\x09-\x0D]+", text or "") for text in texts]
+    whole = pa.array(["before", *texts, "after"])
+    for given in (whole[1:-1], whole[1:-1].cast(pa.large_string())):
+        codes, words, counts = tokens.distinct_words(given)
+        assert [words[code].as_py() for code in codes] == [word for own in expected for word in own]
+        assert counts.tolist() == [len(own) for own in expected]
+        assert len(set(words.to_pylist())) == len(words)
+    assert [len(part) for part in tokens.distinct_words(pa.array([], pa.string()))] == [0, 0, 0]
+
+
+def test_splitting_takes_little_memory():
+    text = "some words that come back " * 40
+    batch = pa.RecordBatch.from_arrays([pa.array(range(6000)), pa.array([text] * 6000), pa.array([0] * 6000, pa.int32())], "itp")
+    tracemalloc.start()
+    try:
+        assert sum(map(len, word_table._split(4)(iter([batch])))) > 0
+        assert tracemalloc.get_traced_memory()[1] < 50_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_word_table_deals_texts_out_once(odd_docs):
     encoded = word_table.encode(odd_docs, tokenizer_file())
     encoded.collect()
