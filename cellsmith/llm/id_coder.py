@@ -45,18 +45,20 @@ class Model:
         self.ranks = [np.zeros(blocks, np.int64) for _ in range(2)]
 
     def predict(self) -> np.ndarray:
-        """Cumulated weights of the kinds: a row per block, from 0 to the total."""
+        """Cumulated weights of the kinds: a column per block, from 0 to the total."""
         last, before = self.kinds
         blocks = len(self.at)
         self.rows = [self.at, last * blocks + self.at, (last * KINDS + before) * blocks + self.at]
-        bounds = np.zeros((blocks, KINDS + 1), np.int32)
-        mixed = bounds[:, 1:]
-        mixed += 1
+        mixed = np.ones((blocks, KINDS), np.int32)
         for counts, rows, weight in zip(self.counts, self.rows, self.weights, strict=True):
             seen = counts.take(rows, axis=0)
             seen *= weight[:, None]
             mixed += seen
-        np.cumsum(bounds, axis=1, out=bounds)
+        bounds = np.zeros((KINDS + 1, blocks), np.int32)
+        bounds[1:] = mixed.T
+        # Adding whole rows is several times faster than a cumulated sum along either axis.
+        for lower, upper in zip(bounds[1:], bounds[2:], strict=False):
+            upper += lower
         one = self.at * SLOTS + (self.ranks[0] & (SLOTS - 1))
         two = self.at * SLOTS + ((self.ranks[0] * 31 + self.ranks[1] * 17) & (SLOTS - 1))
         self.slots = one, two
@@ -82,9 +84,9 @@ class Model:
 
 def _interval(bounds: np.ndarray, kind: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and width of each block's kind."""
-    cell, flat = at * (KINDS + 1) + kind, bounds.reshape(-1)
+    cell, flat = kind * len(at) + at, bounds.reshape(-1)
     start = flat[cell]
-    return start.astype(np.uint64), (flat[cell + 1] - start).astype(np.uint64)
+    return start.astype(np.uint64), (flat[cell + len(at)] - start).astype(np.uint64)
 
 
 def _rank_class(rank: np.ndarray) -> np.ndarray:
@@ -129,7 +131,7 @@ def encode_blocks(ranks: np.ndarray) -> list[bytes]:
         bounds = model.predict()
         one, two = model.guesses
         kind = np.where(two == rank, AFTER_TWO, np.where(one == rank, AFTER_ONE, _rank_class(rank)))
-        small = coder.narrow(coder.range // bounds[:, -1].astype(np.uint64), *_interval(bounds, kind, model.at))
+        small = coder.narrow(coder.range // bounds[-1].astype(np.uint64), *_interval(bounds, kind, model.at))
         if len(small):
             steps.append((small, coder.written))
         bits = _class_bits(kind)
@@ -165,10 +167,10 @@ def decode_blocks(data: list[bytes], length: int) -> np.ndarray:
 
     for step in range(length):
         bounds = model.predict()
-        total = bounds[:, -1].astype(np.uint64)
+        total = bounds[-1].astype(np.uint64)
         unit = coder.range // total
         spot = np.minimum((code - coder.low) // unit, total - np.uint64(1)).astype(np.int32)
-        kind = (bounds[:, 1:] > spot[:, None]).argmax(axis=1)
+        kind = np.add.reduce(bounds[1:] <= spot, axis=0, dtype=np.uint8).astype(np.int64)
         narrow(unit, *_interval(bounds, kind, model.at))
         bits = _class_bits(kind)
         unit = coder.range >> bits
@@ -181,9 +183,21 @@ def decode_blocks(data: list[bytes], length: int) -> np.ndarray:
     return ranks
 
 
+def _listed(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ids in ascending order, each id's place among them, and how often each occurs."""
+    if not len(ids) or ids.max() > 4 * len(ids):
+        return np.unique(ids, return_inverse=True, return_counts=True)
+    # Ids of a vocabulary are small numbers, which can be counted without sorting them.
+    counts = np.bincount(ids)
+    listed = np.flatnonzero(counts)
+    place = np.zeros(len(counts), np.int64)
+    place[listed] = np.arange(len(listed))
+    return listed, place[ids], counts[listed]
+
+
 def encode_ids(ids: np.ndarray) -> dict:
     """Code a chunk of ids: the number of ids, the ids by frequency, and each block's bytes and checksum."""
-    listed, place, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    listed, place, counts = _listed(ids)
     order = np.argsort(-counts, kind="stable")
     rank = np.empty(len(order), np.int64)
     rank[order] = np.arange(len(order))

@@ -114,7 +114,8 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
 
     decoded = stored.select("part", "chunk", "doc_ids", "lengths", "coded").mapInArrow(
         documents_of, "part int, chunk int, doc_id long, before long, n_tokens long, token_ids binary")
-    return decoded.join(starts, ["part", "chunk"]).select(
+    # The few starts go to the chunks, so that the ids aren't shuffled.
+    return decoded.join(F.broadcast(starts), ["part", "chunk"]).select(
         "doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "token_ids")
 
 

@@ -234,6 +234,19 @@ def test_token_files(spark, odd_docs, no_docs, expected_ids, scratch):
     assert token_files.read(spark, f"{scratch}/none").count() == 0
 
 
+def test_reading_token_files_does_not_shuffle_ids(spark, odd_docs, scratch):
+    token_files.write(odd_docs, f"{scratch}/unshuffled", tokenizer_file())
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As with files too large to be sent around.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = token_files.read(spark, f"{scratch}/unshuffled")
+        assert found.count() == odd_docs.count()
+        assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_id_coder_round_trip_and_damage():
     ids = np.random.default_rng(1).zipf(1.3, 5000).astype(np.uint32) % 49_000
     chunk = id_coder.encode_ids(ids)
@@ -244,6 +257,13 @@ def test_id_coder_round_trip_and_damage():
         id_coder.decode_ids(chunk)
 
 
+def test_id_coder_lists_ids_alike_with_and_without_sorting():
+    ids = np.random.default_rng(2).zipf(1.3, 5000).astype(np.uint32) % 9000
+    small, large = id_coder.encode_ids(ids), id_coder.encode_ids(ids + np.uint32(1 << 31))
+    assert small["blocks"] == large["blocks"]
+    assert (id_coder.decode_ids(large) - np.uint32(1 << 31) == ids).all()
+
+
 def test_language_held_out(spark, sf001, no_docs):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     found = language.document_languages(spark, sf001).where("held_out").join(docs, "doc_id")
