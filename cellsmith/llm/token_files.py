@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellsmith.llm.id_coder import decode_ids, encode_ids
+from cellsmith.llm.id_coder import MODEL_PARTS, decode_ids, encode_ids
 from cellsmith.llm.tables import documents
 from cellsmith.llm.tokens import (WordEncoder, distinct_words, document_groups, gather, tokenizer_definition,
                                   tokenizer_file)
@@ -27,18 +27,20 @@ from cellsmith.session import output_location
 END_ID = 1
 #: A chunk takes whole documents until they have so many characters.
 CHUNK_CHARS = 12_000_000
-#: Distinct words whose ids a task keeps from one chunk to the next.
+#: Distinct words whose ids a Python worker keeps from one chunk to the next.
 KEPT_WORDS = 500_000
-CODED = pa.struct([("n_ids", pa.int64()), ("by_frequency", pa.binary()), ("blocks", pa.list_(pa.binary())),
-                   ("checksums", pa.list_(pa.int64()))])
+CODED = pa.struct([("n_ids", pa.int64()), ("by_frequency", pa.binary()),
+                   ("model", pa.struct([(name, pa.binary()) for name in MODEL_PARTS])),
+                   ("blocks", pa.list_(pa.binary())), ("checksums", pa.list_(pa.int64()))])
 CHUNK = pa.schema([("part", pa.int32()), ("chunk", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
                    ("lengths", pa.list_(pa.int64())), ("n_ids", pa.int64()), ("coded", CODED)])
 CHUNK_SQL = ("part int, chunk int, doc_ids array<long>, lengths array<long>, n_ids long, coded struct<n_ids: long, "
-             "by_frequency: binary, blocks: array<binary>, checksums: array<long>>")
+             f"by_frequency: binary, model: struct<{', '.join(f'{name}: binary' for name in MODEL_PARTS)}>, "
+             "blocks: array<binary>, checksums: array<long>>")
 
 
 class _KnownWords:
-    """Words that a task has encoded, with their ids, so that later chunks needn't encode them again."""
+    """Words that have been encoded, with their ids, so that later chunks needn't encode them again."""
 
     def __init__(self, encoder: WordEncoder):
         self.encoder = encoder
@@ -73,10 +75,13 @@ def write(docs: DataFrame, folder: str, tokenizer_path: str) -> None:
     Null ids come first, and rows that share an id keep one order. A null or empty
     text has the end id alone. An empty table gives an empty folder.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_definition(tokenizer_path))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": tokenizer_definition(tokenizer_path)})
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _KnownWords(WordEncoder(shared.value))
+        # A Python worker holds its copy of the broadcast until the job ends, so its next task finds the known words there.
+        if "known" not in shared.value:
+            shared.value["known"] = _KnownWords(WordEncoder(shared.value["definition"]))
+        known = shared.value["known"]
         for number, (doc_ids, texts, part) in enumerate(document_groups(batches, CHUNK_CHARS)):
             ids, lengths = _ids_with_ends(known, texts)
             yield pa.RecordBatch.from_pylist([{

@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 #: Words that are handed to the tokenizer at a time.
 WORD_BATCH = 1000
+#: Pieces that the tokenizer gets as one text.
+PIECE_BATCH = 100
 #: Texts are split into words about so many bytes at a time.
 PART_BYTES = 1 << 20
+#: Such a tokenizer lowers letters and cuts words into runs of letters, single digits and runs of other characters.
+NORMALIZER = {"type": "Sequence", "normalizers": [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
+PRE_TOKENIZER = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+     "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
+LETTER, DIGIT, OTHER = 1, 2, 3
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -28,10 +39,26 @@ def tokenizer_definition(path: str) -> str:
         return file.read()
 
 
+def _byte_classes() -> np.ndarray:
+    """The class of each byte in a word of ASCII and Latin-1 letters; 0 for bytes that such a word doesn't hold.
+
+    Latin-1 letters are 0xC3 and a second byte, but for the signs for times and divided by. An apostrophe
+    may start a piece like 's, which depends on what follows.
+    """
+    classes = np.zeros(256, np.uint8)
+    classes[33:127] = [LETTER if chr(byte).isalpha() else DIGIT if chr(byte).isdigit() else OTHER for byte in range(33, 127)]
+    classes[ord("'")] = 0
+    classes[0x80:0xC0] = classes[0xC3] = LETTER
+    classes[[0x97, 0xB7]] = 0
+    return classes
+
+
 class WordEncoder:
     """A tokenizer that splits at white space, built in a task and freed with it.
 
     Such a tokenizer drops white space, so a text's ids are those of its words in order.
+    Where it also cuts words into runs of letters and other characters, each distinct run
+    is encoded once.
     """
 
     def __init__(self, definition: str):
@@ -39,9 +66,34 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        parts = json.loads(definition)
+        self.added = [token["content"] for token in parts["added_tokens"]]
+        suffix, vocabulary = parts["model"].get("end_of_word_suffix"), parts["model"]["vocab"]
+        # The one normalizer and splitting for which the classes of bytes tell what the tokenizer does to a word.
+        self.cuts_pieces = bool(suffix) and parts["normalizer"] == NORMALIZER and parts["pre_tokenizer"] == PRE_TOKENIZER
+        if self.cuts_pieces:
+            self.classes, self.lower = _byte_classes(), np.arange(256, dtype=np.uint8)
+            # Second bytes of Latin-1 letters differ by case as ASCII letters do.
+            self.lower[[*range(65, 91), *range(0x80, 0x9F)]] += 32
+            self.ends_piece = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.ends_piece[[number for piece, number in vocabulary.items() if piece.endswith(suffix)]] = True
+            # The same model without the steps that are done once pieces are cut.
+            self.piece_tokenizer = Tokenizer(self.tokenizer.model)
+            self.piece_tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
+                pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
 
     def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in one array, and the number of ids of each word."""
+        if not self.cuts_pieces:
+            return self._encode_whole(words)
+        words = words.cast(pa.large_string())
+        in_pieces = self._in_pieces(words)
+        ids, counts = self._encode_pieces(words.filter(pa.array(in_pieces)))
+        more_ids, more_counts = self._encode_whole(words.filter(pa.array(~in_pieces)))
+        place = np.where(in_pieces, np.cumsum(in_pieces) - 1, len(counts) + np.cumsum(~in_pieces) - 1)
+        return gather(np.concatenate([ids, more_ids]), np.concatenate([counts, more_counts]), place)
+
+    def _encode_whole(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for at in range(0, len(words), WORD_BATCH):
             part = words[at:at + WORD_BATCH].to_pylist()
@@ -50,6 +102,35 @@ class WordEncoder:
             counts.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(part)))
         return np.concatenate(ids), np.concatenate(counts)
 
+    def _in_pieces(self, words: pa.Array) -> np.ndarray:
+        """Whether the classes of its bytes tell where the tokenizer cuts a word."""
+        bounds, data = _bytes(words)
+        known = np.ones(len(words), bool)
+        known[np.searchsorted(bounds, np.flatnonzero(self.classes[data] == 0), side="right") - 1] = False
+        for token in self.added:
+            known &= ~pc.match_substring(words, token, ignore_case=True).to_numpy(zero_copy_only=False)
+        return known
+
+    def _encode_pieces(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        bounds, data = _bytes(words)
+        classes = self.classes[data]
+        edge = np.ones(len(data) + 1, bool)
+        edge[1:-1] = (classes[1:] != classes[:-1]) | (classes[1:] == DIGIT)
+        edge[bounds] = True
+        edges = np.flatnonzero(edge)
+        pieces = pa.LargeStringArray.from_buffers(
+            len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(self.lower[data])).dictionary_encode()
+        distinct, ids = pieces.dictionary.cast(pa.string()), [np.zeros(0, np.uint32)]
+        sizes = np.diff(np.append(np.arange(0, len(distinct), PIECE_BATCH), len(distinct)))
+        for text in spaced(distinct, sizes).to_pylist():
+            # This call leaves out the places of ids in the text, which would take longer than the ids.
+            found, = self.piece_tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            ids.append(np.array(found.ids, np.uint32))
+        ids = np.concatenate(ids)
+        counts = np.diff(np.flatnonzero(self.ends_piece[ids]), prepend=-1)
+        flat, piece_ids = gather(ids, counts, pieces.indices.to_numpy())
+        return flat, np.diff(_offsets(piece_ids)[np.searchsorted(edges, bounds)])
+
     def pieces(self) -> pa.Array:
         """The text of every id, by id."""
         tokenizer = self.tokenizer
@@ -86,13 +167,19 @@ def document_groups(batches: Iterator[pa.RecordBatch], chars: int) -> Iterator[t
         yield pa.concat_arrays(ids), pa.concat_arrays(texts), partition
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words of the texts, cut out of their bytes at once, and words per text."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+def _bytes(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text starts and the last one ends, and the bytes of all."""
     _, offsets, data = texts.buffers()
+    if not len(texts):
+        return np.zeros(1, np.int64), np.zeros(0, np.uint8)
     bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]] if bounds[-1] else np.zeros(0, np.uint8)
-    bounds = bounds - bounds[0]
+    return bounds - bounds[0], data
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts, cut out of their bytes at once, and words per text."""
+    bounds, data = _bytes(texts.cast(pa.large_string()).fill_null(""))
     # Tab is 9 and carriage return 13; smaller bytes wrap around to large ones.
     inside = (data != 32) & (data - np.uint8(9) > 4)
     # A word starts, or ends, where a text does or where white space meets other bytes.

@@ -257,6 +257,69 @@ def test_id_coder_round_trip_and_damage():
         id_coder.decode_ids(chunk)
 
 
+def test_id_coder_uses_what_follows_one_and_two_ids():
+    rng = np.random.default_rng(3)
+    phrase = rng.integers(0, 49_000, 400).astype(np.uint32)
+    # After 7, the next id depends on the id before it.
+    pairs = np.array([[1, 7, 2], [3, 7, 4], [5, 7, 6]], np.uint32)[rng.integers(0, 3, 40_000)].ravel()
+    for ids, most in ((np.tile(phrase, 100), 0.1), (pairs, 0.15)):
+        chunk = id_coder.encode_ids(ids)
+        assert (id_coder.decode_ids(chunk) == ids).all()
+        assert sum(map(len, chunk["blocks"])) < most * len(ids)
+
+
+def test_id_coder_takes_any_number_of_different_ids():
+    ids = np.random.default_rng(4).permutation(400_000).astype(np.uint32)
+    ids = np.concatenate([ids, ids[::-1], ids[:1]])
+    assert (id_coder.decode_ids(id_coder.encode_ids(ids)) == ids).all()
+    assert len(id_coder.decode_ids(id_coder.encode_ids(ids[:0]))) == 0
+
+
+def test_id_coder_notices_damaged_bytes():
+    ids = np.random.default_rng(5).zipf(1.3, 5000).astype(np.uint32) % 49_000
+    for at in range(4):
+        chunk = id_coder.encode_ids(ids)
+        block = chunk["blocks"][at]
+        # Damaged for the test.
+        chunk["blocks"][at] = block[:40] + bytes(byte ^ 0xFF for byte in block[40:])
+        with pytest.raises(ValueError, match=f"block {at}"):
+            id_coder.decode_ids(chunk)
+
+
+def test_words_cut_into_pieces_have_the_ids_of_whole_words():
+    rng = np.random.default_rng(6)
+    # Made up for the test, with letters, signs and marks that normalising or splitting may treat in a special way.
+    signs = list("abzAZ019'_-<>/w|.ßéÉÿ×÷ñª²中İſ") + ["\u0301", "\x1c", "\xa0", "\x85", "\U0001f600"]
+    words = ["".join(rng.choice(signs, rng.integers(1, 9))) for _ in range(5000)]
+    words += ["don't", "'s", "a<|endoftext|>b", "<|ENDOFTEXT|>", "</w>", "Stra\xdfe12ab", "\xc0\xde\xdf", "plain"]
+    encoder = tokens.WordEncoder(tokens.tokenizer_definition(tokenizer_file()))
+    assert encoder.cuts_pieces
+    ids, counts = encoder.encode(pa.array(words))
+    own = [encoder.tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+    assert ids.tolist() == [i for word in own for i in word]
+    assert counts.tolist() == list(map(len, own))
+
+
+def test_repeated_runs_of_letters_are_encoded_once():
+    encoder, seen = tokens.WordEncoder(tokens.tokenizer_definition(tokenizer_file())), []
+
+    class Recording:
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def encode_batch_fast(self, texts, **options):
+            seen.extend(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+        def encode(self, words, **options):
+            seen.extend(words)
+            return self.tokenizer.encode(words, **options)
+
+    encoder.tokenizer, encoder.piece_tokenizer = Recording(encoder.tokenizer), Recording(encoder.piece_tokenizer)
+    encoder.encode(pa.array([f"{word}{end}" for word in ("Letters", "letters") for end in ("", ".", "!", "...", "12")]))
+    assert " ".join(seen).count("etters") == 1
+
+
 def test_id_coder_lists_ids_alike_with_and_without_sorting():
     ids = np.random.default_rng(2).zipf(1.3, 5000).astype(np.uint32) % 9000
     small, large = id_coder.encode_ids(ids), id_coder.encode_ids(ids + np.uint32(1 << 31))
